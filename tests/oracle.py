@@ -16,7 +16,21 @@ def duck(sql: str, root: str) -> pd.DataFrame:
     for path in glob.glob(os.path.join(root, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con.execute(sql).to_arrow_table().to_pandas()
+
+
+def _deep(v, digits):
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        v = v.item()
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_deep(x, digits) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _deep(x, digits)) for k, x in v.items()))
+    if isinstance(v, float):
+        return None if np.isnan(v) else round(v, digits)
+    if v is pd.NA:
+        return None
+    return v
 
 
 def normalise(pdf: pd.DataFrame, keys: list[str], digits: int = 6) -> pd.DataFrame:
@@ -28,7 +42,7 @@ def normalise(pdf: pd.DataFrame, keys: list[str], digits: int = 6) -> pd.DataFra
         elif pd.api.types.is_float_dtype(s):
             out[c] = s.round(digits)
         elif s.dtype == object:
-            out[c] = s.map(lambda v: tuple(v) if isinstance(v, (list, np.ndarray)) else v)
+            out[c] = s.map(lambda v: _deep(v, digits))
     for c in out.columns:
         if pd.api.types.is_datetime64_any_dtype(out[c]):
             out[c] = out[c].astype("datetime64[us]")
