@@ -39,6 +39,9 @@ def impute(df: DataFrame, keys: list[str], columns: list[str], strategy: str = "
 def standard_scale(df: DataFrame, keys: list[str], columns: list[str], target: str | None = None) -> DataFrame:
     """(x - mean) / population deviation per group; a constant column becomes 0,
     NULLs stay NULL, and the target (if any) is moved last unscaled."""
+    if not keys:
+        out = standard_scale(df.withColumn("_all", F.lit(0)), ["_all"], columns, target)
+        return out.drop("_all")
     m = stats.moments(df, keys, columns)
     joined = df.join(m, keys, "left")
     scaled = []

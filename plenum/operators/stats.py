@@ -142,6 +142,9 @@ def exact_median(
     weight of every piece, and keeps only the piece(s) holding the two middle
     ranks. The driver only sees how many groups still need another round.
     """
+    if not keys:
+        whole = exact_median(long.withColumn("_all", F.lit(0)), ["_all"], value, max_distinct, grid, max_rounds)
+        return whole.drop("_all")
     v = F.col(value)
     weighted = long.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w"))
     state = weighted.groupBy(*keys).agg(

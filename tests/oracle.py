@@ -16,7 +16,7 @@ def duck(sql: str, root: str) -> pd.DataFrame:
     for path in glob.glob(os.path.join(root, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).to_arrow_table().to_pandas()
+    return con.sql(sql).to_arrow_table().to_pandas()
 
 
 def _deep(v, digits):
