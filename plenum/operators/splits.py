@@ -4,7 +4,7 @@ caller writes them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plenum.operators.features import stratum_bins
@@ -72,4 +72,13 @@ def stratified_kfold(
     keyed = binned.withColumn("_h", h)
     bucket = F.shiftright(F.col("_h"), 52)
     pos = dense_positions(keyed, ["_bin"], [bucket, F.col("_h"), *[F.col(k) for k in key]], bucket, "_p")
-    return pos.withColumn(out, (F.pmod(F.col("_p"), F.lit(n_splits)) + 1).cast("int")).drop("_bin", "_h", "_p")
+    # Each stratum continues the round-robin where the previous one stopped, so
+    # the folds are balanced overall as well as within every stratum. The
+    # strata table has one row per bin.
+    sizes = binned.groupBy("_bin").agg(F.count(F.lit(1)).alias("_size"))
+    start = sizes.select(
+        "_bin", F.coalesce(F.sum("_size").over(Window.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start")
+    )
+    pos = pos.join(F.broadcast(start), "_bin")
+    fold = F.pmod(F.col("_p") + F.col("_start"), F.lit(n_splits)) + 1
+    return pos.withColumn(out, fold.cast("int")).drop("_bin", "_h", "_p", "_start")
