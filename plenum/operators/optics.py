@@ -1,0 +1,173 @@
+"""Density ordering (OPTICS) of each group's points, decomposed into
+independent pieces.
+
+Reachability only flows from a core point to points within the radius, so
+the walk never leaves a piece of the graph that joins core points to all
+their neighbours. Those pieces are found with the same label-propagation
+components as the flat clusters; each piece is walked in one pandas task
+(its members and edges are cogrouped), and the pieces' visit segments are
+merged by their start positions: the walk always restarts from the smallest
+unvisited position, so segments follow each other in start order.
+
+Limit: one piece's edges must fit in a task.
+"""
+
+from __future__ import annotations
+
+import heapq
+import math
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from plenum.operators.density import connected_components
+from plenum.operators.neighbors import pairs_within
+from plenum.operators.sequence import dense_positions
+from plenum.session import ship_package
+
+_WALK_SCHEMA = T.StructType(
+    [
+        T.StructField("unit_id", T.LongType()),
+        T.StructField("id", T.LongType()),
+        T.StructField("_seg", T.LongType()),
+        T.StructField("_idx", T.LongType()),
+        T.StructField("reachability", T.DoubleType()),
+    ]
+)
+
+
+def walk(members: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """The OPTICS visit order of one piece: (id, segment start, index within
+    the segment, reachability or NaN)."""
+    if members.empty:
+        return pd.DataFrame(columns=[f.name for f in _WALK_SCHEMA.fields])
+    unit = int(members["unit_id"].iloc[0])
+    ids = sorted(int(i) for i in members["id"])
+    core = {int(i): (None if c is None or (isinstance(c, float) and math.isnan(c)) else float(c))
+            for i, c in zip(members["id"], members["core_distance"])}
+    adj: dict[int, list[tuple[int, float]]] = {}
+    for s, d, dist in zip(edges["src"], edges["dst"], edges["_dist"]):
+        adj.setdefault(int(s), []).append((int(d), float(dist)))
+    reach = {i: math.inf for i in ids}
+    visited: set[int] = set()
+    heap: list[tuple[float, int]] = []
+    out = []
+    nxt = 0
+    seg, idx = -1, 0
+    while len(visited) < len(ids):
+        point = None
+        while heap:
+            r, q = heapq.heappop(heap)
+            if q not in visited and r == reach[q]:
+                point = q
+                break
+        if point is None:
+            while ids[nxt] in visited:
+                nxt += 1
+            point = ids[nxt]
+            seg, idx = point, 0
+        visited.add(point)
+        out.append((unit, point, seg, idx, None if math.isinf(reach[point]) else reach[point]))
+        idx += 1
+        c = core.get(point)
+        if c is not None:
+            for q, dist in adj.get(point, ()):
+                if q in visited:
+                    continue
+                nr = max(c, dist)
+                if nr < reach[q]:
+                    reach[q] = nr
+                    heapq.heappush(heap, (nr, q))
+    return pd.DataFrame(out, columns=[f.name for f in _WALK_SCHEMA.fields])
+
+
+def reachability(points: DataFrame, keys: list[str], coords: list[str]) -> DataFrame:
+    """Visit order and reachability per group.
+
+    `points` carries (unit_id, ts, coords..., position, core_distance,
+    epsilon): the time position identifies a point, the core distance is NULL
+    for non-core points and epsilon is the group's radius.
+    """
+    ship_package(points.sparkSession)
+    pts = points.select(*keys, "ts", *coords, F.col("position").alias("id"), "core_distance", "epsilon")
+    eligible = pts.where(F.col("epsilon").isNotNull())
+    pairs = pairs_within(eligible.where(F.col("core_distance").isNotNull()), eligible, keys, coords, "epsilon")
+    edges = pairs.where(F.col("id") != F.col("r_id")).select(*keys, F.col("id").alias("src"), F.col("r_id").alias("dst"), "_dist")
+    comp = connected_components(pts.select(*keys, "id"), edges.select(*keys, "src", "dst"), keys)
+    members = pts.join(comp, [*keys, "id"])
+    sizes = members.groupBy(*keys, "component").agg(F.count(F.lit(1)).alias("_size"))
+    members = members.join(sizes, [*keys, "component"])
+    lone = members.where(F.col("_size") == 1).select(
+        *keys, "id", F.col("id").alias("_seg"), F.lit(0).cast("long").alias("_idx"), F.lit(None).cast("double").alias("reachability")
+    )
+    # Both sides of the cogroup descend from the same component table, so each
+    # is materialised first to give the walk two independent inputs.
+    many = members.where(F.col("_size") > 1).select(*keys, "component", "id", "core_distance").checkpoint(eager=True)
+    e = edges.join(comp.select(*keys, F.col("id").alias("src"), "component"), [*keys, "src"]).checkpoint(eager=True)
+    walked = many.groupBy(*keys, "component").cogroup(e.groupBy(*keys, "component")).applyInPandas(
+        lambda m, ed: walk(m, ed), _WALK_SCHEMA
+    )
+    visits = walked.unionByName(lone)
+    ordered = dense_positions(visits, keys, ["_seg", "_idx"], F.floor(F.col("_seg") / 1024), "ordering")
+    return pts.join(ordered.select(*keys, "id", "ordering", "reachability"), [*keys, "id"]).select(
+        *keys, "ts", *coords, "ordering", "reachability", "core_distance"
+    )
+
+
+def _xi_labels(r: list[float], xi: float, min_size: int) -> list[int]:
+    """Cluster label per ordered point from steep-down / steep-up areas of the
+    reachability plot (a compact form of the steepness method); -1 is noise."""
+    n = len(r)
+    rr = [math.inf if v is None or (isinstance(v, float) and math.isnan(v)) else v for v in r] + [math.inf]
+    down, up = [], []
+    for i in range(n):
+        a, b = rr[i], rr[i + 1]
+        if a == math.inf and b == math.inf:
+            continue
+        if b <= a * (1 - xi):
+            down.append(i)
+        elif a <= b * (1 - xi):
+            up.append(i)
+    labels = [-1] * n
+    clusters = []
+    for s in down:
+        for e in up:
+            if e <= s:
+                continue
+            start, end = s + 1, e
+            if end - start + 1 >= min_size:
+                clusters.append((start, end))
+            break
+    # Keep the innermost clusters: drop any that contains another.
+    clusters = sorted(set(clusters), key=lambda c: (c[1] - c[0], c[0]))
+    next_id = 0
+    for start, end in clusters:
+        if any(labels[i] != -1 for i in range(start, end + 1)):
+            continue
+        for i in range(start, end + 1):
+            labels[i] = next_id
+        next_id += 1
+    return labels
+
+
+def xi_clusters(order: DataFrame, keys: list[str], min_size: int, xi: float = 0.05) -> DataFrame:
+    """Cluster ids from each group's reachability plot by the steepness
+    method; runs one task per group over its (ordering, reachability) column."""
+    schema = T.StructType(
+        [f for f in order.schema.fields if f.name in keys]
+        + [T.StructField("ordering", T.LongType()), T.StructField("cluster", T.LongType())]
+    )
+
+    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ordering")
+        labels = _xi_labels(list(pdf["reachability"]), xi, min_size)
+        out = pdf[keys + ["ordering"]].copy()
+        out["cluster"] = labels
+        return out
+
+    ship_package(order.sparkSession)
+    narrow = order.select(*keys, "ordering", "reachability")
+    lab = narrow.groupBy(*keys).applyInPandas(per_group, schema)
+    return order.join(lab, [*keys, "ordering"])

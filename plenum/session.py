@@ -32,3 +32,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers for grouped pandas jobs.
+
+    Where the package is installed on every executor this is a no-op in
+    effect; otherwise a zip of it is written once to the work folder and
+    added to the session's Python files.
+    """
+    import zipfile
+
+    import plenum
+
+    if spark.conf.get("plenum.package.shipped", "false") == "true":
+        return
+    base = os.path.dirname(os.path.abspath(plenum.__file__))
+    target = os.path.join(work_dir(spark), f"plenum-{uuid.uuid4().hex[:8]}.zip")
+    with zipfile.ZipFile(target, "w") as z:
+        for folder, _, files in os.walk(base):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(base)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set("plenum.package.shipped", "true")
