@@ -251,3 +251,68 @@ SEQUENCE_WINDOWS_SQL = with_current(
     "list([" + ", ".join(SENSOR_COLUMNS) + "]) OVER (w ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS \"window\" "
     "FROM cur WINDOW w AS (PARTITION BY unit_id ORDER BY ts)) WHERE pos >= 24"
 )
+
+
+def _pca(spark: SparkSession, root: str, keep_inputs: bool) -> DataFrame:
+    from plenum.operators import pca
+
+    cur = _cur(spark, root, FILL_COLUMNS)
+    names = pca.reference_names(SENSOR_COLUMNS, 3)
+    scored = pca.scores(cur, UNIT, SENSOR_COLUMNS, 3, names)
+    if keep_inputs:
+        return scored.select("unit_id", "ts", *SENSOR_COLUMNS, TARGET, *names)
+    return scored.select("unit_id", "ts", *names, TARGET)
+
+
+def pca_reduce(spark: SparkSession, root: str) -> DataFrame:
+    """Per unit, the sensor columns replaced by three centred component scores."""
+    return _pca(spark, root, keep_inputs=False)
+
+
+def pca_append(spark: SparkSession, root: str) -> DataFrame:
+    """Per unit, three centred component scores appended to the sensor columns."""
+    return _pca(spark, root, keep_inputs=True)
+
+
+def preprocessing_job(
+    spark: SparkSession, root: str, target: str | None = None, test_number: int = 3, seed: int = 7
+) -> DataFrame:
+    """Per unit: clean readings, add the ratio features that survive the random
+    search, fill every gap with the unit's exact median, add one-hot calendar
+    indicators, and write the result partitioned by unit.
+
+    Ratio columns differ between units, so they travel as a map of name to
+    value next to the fixed columns, like the calendar indicators.
+    """
+    from plenum.session import scratch_path
+
+    target = target or scratch_path(spark, "preprocessed")
+    cur = _cur(spark, root, FILL_COLUMNS)
+    kept = feat.ratio_search(cur, UNIT, SENSOR_COLUMNS, TARGET, test_number, 0.15, seed).select("unit_id", "x", "y", "column_name")
+    # At most test_number ratios per unit.
+    pairs = kept.groupBy("unit_id").agg(F.collect_list(F.struct("x", "y", "column_name")).alias("_pairs"))
+    withp = cur.join(F.broadcast(pairs), UNIT, "left")
+
+    def ratio_value(p):
+        x, y = feat.pick_column(SENSOR_COLUMNS, p["x"]), feat.pick_column(SENSOR_COLUMNS, p["y"])
+        return F.try_divide(x, F.when(y != 0, y))
+
+    withr = withp.select(
+        *cur.columns,
+        F.explode_outer(F.coalesce("_pairs", F.array().cast("array<struct<x:string,y:string,column_name:string>>"))).alias("_p"),
+    )
+    long_r = withr.select("unit_id", "ts", F.col("_p.column_name").alias("column_name"), ratio_value(F.col("_p")).alias("value"))
+    ratio_fill = stats.exact_median(long_r.where(F.col("value").isNotNull()), UNIT + ["column_name"])
+    ratios = (
+        long_r.where(F.col("column_name").isNotNull())
+        .join(ratio_fill.withColumnRenamed("value", "_fill"), UNIT + ["column_name"], "left")
+        .groupBy("unit_id", "ts")
+        .agg(F.map_from_entries(F.collect_list(F.struct("column_name", F.coalesce("value", "_fill")))).alias("ratios"))
+    )
+    filled = feat.impute(cur, UNIT, FILL_COLUMNS, "median")
+    onehot = feat.one_hot_calendar(cur.select("unit_id", "ts"), UNIT)
+    out = filled.join(ratios, ["unit_id", "ts"], "left").join(onehot, ["unit_id", "ts"]).select(
+        "unit_id", "ts", *FILL_COLUMNS, "ratios", "indicators"
+    )
+    out.write.mode("overwrite").partitionBy("unit_id").parquet(target)
+    return spark.read.parquet(target).select("unit_id", "ts", *FILL_COLUMNS, "ratios", "indicators")

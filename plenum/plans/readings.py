@@ -371,3 +371,13 @@ FROM fault_episodes f LEFT JOIN cur c
 GROUP BY f.episode_id, f.unit_id
 """
 )
+
+
+def unit_series_export(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the current readings as headed text, one folder per unit, and read
+    them back; the result equals the current readings."""
+    from plenum.sources import text
+
+    target = target or scratch_path(spark, "unit-series")
+    text.write_units(current(spark, root), target)
+    return text.read_units(spark, target)

@@ -55,3 +55,15 @@ CLEAN_SCHEMA = T.StructType(
         for f in LANDED_SCHEMA.fields
     ]
 )
+
+DETECTOR_SCHEMA = T.StructType(
+    [
+        T.StructField("score_id", T.LongType()),
+        T.StructField("unit_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("detector", T.StringType()),
+        T.StructField("model_version", T.StringType()),
+        T.StructField("score", T.DoubleType()),
+        T.StructField("scored_at", T.TimestampType()),
+    ]
+)
