@@ -157,11 +157,18 @@ def upsert_into(spark: SparkSession, batch: DataFrame, target: str) -> None:
 
 
 def table_exists(spark: SparkSession, target: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(target)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path) and fs.exists(
-        spark._jvm.org.apache.hadoop.fs.Path(target, "_SUCCESS")
-    )
+    """True once the table holds at least one committed day partition.
+
+    A dynamic partition overwrite leaves no `_SUCCESS` marker at the table
+    root, so the committed `day=` folders are what shows the table exists.
+    """
+    hpath = spark._jvm.org.apache.hadoop.fs.Path
+    root = hpath(target)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return False
+    found = fs.globStatus(hpath(target, "day=*"))
+    return found is not None and len(found) > 0
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:

@@ -35,5 +35,10 @@ def write_units(df: DataFrame, target: str) -> None:
 def read_units(spark: SparkSession, target: str) -> DataFrame:
     """Read a folder written by `write_units` back with the fixed schema."""
     data_schema = CLEAN_SCHEMA.__class__([f for f in CLEAN_SCHEMA.fields if f.name != "unit_id"])
-    df = spark.read.options(**{**OPTIONS, "emptyValue": ""}).schema(data_schema).option("basePath", target).csv(target)
-    return df.select(*READING_COLUMNS)
+    # On read, an unquoted empty field yields the null token and a quoted one
+    # (`""`) the empty value. A NUL character as the null token keeps the two
+    # apart: unquoted empty fields become NULL, quoted ones empty text.
+    read_options = {**OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
+    df = spark.read.options(**read_options).schema(data_schema).option("basePath", target).csv(target)
+    # The folder name carries unit_id; partition inference would make it an int.
+    return df.withColumn("unit_id", df["unit_id"].cast("bigint")).select(*READING_COLUMNS)

@@ -20,8 +20,12 @@ from plenum.sources import readings as src
 
 
 def readings_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
-    """Landed readings files under `folder` as a stream, with the fixed schema."""
-    reader = spark.readStream.schema(LANDED_SCHEMA).option("pathGlobFilter", pattern)
+    """Landed readings files anywhere under `folder` as a stream, with the fixed schema."""
+    reader = (
+        spark.readStream.schema(LANDED_SCHEMA)
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+    )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -96,7 +100,11 @@ def run_detector_metrics(
 ) -> None:
     """Stream detector score files; after each micro-batch, store its partial
     sums under its batch id and rewrite the metrics table from all partials."""
-    reader = spark.readStream.schema(DETECTOR_SCHEMA).option("pathGlobFilter", pattern)
+    reader = (
+        spark.readStream.schema(DETECTOR_SCHEMA)
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+    )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     stream = reader.parquet(folder)

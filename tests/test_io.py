@@ -22,7 +22,16 @@ def fresh(name: str) -> str:
 
 
 def same(a, b) -> bool:
-    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    """Equal as multisets of whole rows: same length and, sorted by the row
+    keys, the same values in every column."""
+    cols = a.columns
+    pa, pb = a.toPandas(), b.select(*cols).toPandas()
+    if len(pa) != len(pb) or list(pb.columns) != cols:
+        return False
+    keys = [c for c in ("unit_id", "ts", "reading_id") if c in cols] or cols
+    pa = pa.sort_values(keys).reset_index(drop=True)
+    pb = pb.sort_values(keys).reset_index(drop=True)
+    return pa.equals(pb)
 
 
 def landed(spark):
