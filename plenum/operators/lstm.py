@@ -1,0 +1,359 @@
+"""A two-layer LSTM fault classifier, trained data-parallel on Spark.
+
+MLlib has no recurrent network, so the network is a small NumPy batch kernel
+(forward pass and back-propagation through time) run inside Arrow-batched
+`mapInPandas` tasks. Training is synchronous model averaging: every epoch the
+driver broadcasts each fold's weights and optimiser state, every partition of
+the window table runs mini-batch RMSprop steps on its own windows starting
+from them, and the row-weighted sums of the partitions' results come back as
+fixed-size chunks through one grouped sum. The averaged weights are written
+to the work folder per epoch. Rows never reach the driver; only the weights
+do, and their size depends on the network, not on the data.
+
+Network: LSTM(units, whole sequence) -> dropout -> LSTM(units, last state)
+-> dropout -> dense 15 sigmoid -> dense 15 sigmoid -> dense 1 sigmoid, with
+binary cross-entropy and RMSprop (rho 0.9). Gates are ordered input, forget,
+cell, output; the forget bias starts at 1.
+"""
+
+from __future__ import annotations
+
+import math
+import os
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+CHUNK = 1 << 16
+RHO = 0.9
+EPS = 1e-7
+
+
+def _sig(x: np.ndarray) -> np.ndarray:
+    return 0.5 * (1.0 + np.tanh(0.5 * x))
+
+
+class Net:
+    """Layout of the flat parameter vector and the forward and backward pass."""
+
+    def __init__(self, n_features: int, units: int, dense: tuple[int, int] = (15, 15)):
+        h = units
+        self.n_features, self.units = n_features, units
+        self.shapes = [
+            ("W1", (n_features, 4 * h)), ("U1", (h, 4 * h)), ("b1", (4 * h,)),
+            ("W2", (h, 4 * h)), ("U2", (h, 4 * h)), ("b2", (4 * h,)),
+            ("V1", (h, dense[0])), ("c1", (dense[0],)),
+            ("V2", (dense[0], dense[1])), ("c2", (dense[1],)),
+            ("V3", (dense[1], 1)), ("c3", (1,)),
+        ]
+        self.size = sum(math.prod(s) for _, s in self.shapes)
+
+    def views(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        out, at = {}, 0
+        for name, shape in self.shapes:
+            n = math.prod(shape)
+            out[name] = flat[at: at + n].reshape(shape)
+            at += n
+        return out
+
+    def init(self, seed: int, dtype=np.float32) -> np.ndarray:
+        """Glorot-uniform kernels, orthogonal recurrent kernels, zero biases
+        but a forget-gate bias of 1."""
+        rng = np.random.default_rng(seed)
+        flat = np.zeros(self.size, dtype=np.float64)
+        p = self.views(flat)
+        h = self.units
+        for name, shape in self.shapes:
+            if name.startswith(("W", "V")):
+                lim = math.sqrt(6.0 / (shape[0] + shape[1]))
+                p[name][...] = rng.uniform(-lim, lim, shape)
+            elif name.startswith("U"):
+                for g in range(4):
+                    q, r = np.linalg.qr(rng.standard_normal((h, h)))
+                    p[name][:, g * h:(g + 1) * h] = q * np.sign(np.diag(r))
+        p["b1"][h:2 * h] = 1.0
+        p["b2"][h:2 * h] = 1.0
+        return flat.astype(dtype)
+
+    @staticmethod
+    def _lstm(x, w, u, b):
+        n, steps, _ = x.shape
+        h = u.shape[0]
+        z_in = x @ w + b
+        hs = np.empty((n, steps, h), x.dtype)
+        cs = np.empty((n, steps, h), x.dtype)
+        gates = np.empty((n, steps, 4 * h), x.dtype)
+        hh = np.zeros((n, h), x.dtype)
+        cc = np.zeros((n, h), x.dtype)
+        for t in range(steps):
+            z = z_in[:, t] + hh @ u
+            i, f = _sig(z[:, :h]), _sig(z[:, h:2 * h])
+            g, o = np.tanh(z[:, 2 * h:3 * h]), _sig(z[:, 3 * h:])
+            cc = f * cc + i * g
+            hh = o * np.tanh(cc)
+            gates[:, t, :h], gates[:, t, h:2 * h], gates[:, t, 2 * h:3 * h], gates[:, t, 3 * h:] = i, f, g, o
+            cs[:, t], hs[:, t] = cc, hh
+        return hs, (gates, cs)
+
+    @staticmethod
+    def _lstm_back(dh_out, x, hs, cache, w, u):
+        gates, cs = cache
+        n, steps, h = hs.shape
+        dz_all = np.empty((n, steps, 4 * h), x.dtype)
+        dh_next = np.zeros((n, h), x.dtype)
+        dc_next = np.zeros((n, h), x.dtype)
+        for t in reversed(range(steps)):
+            i, f = gates[:, t, :h], gates[:, t, h:2 * h]
+            g, o = gates[:, t, 2 * h:3 * h], gates[:, t, 3 * h:]
+            c_prev = cs[:, t - 1] if t > 0 else np.zeros_like(dc_next)
+            tc = np.tanh(cs[:, t])
+            dh = dh_out[:, t] + dh_next
+            dc = dc_next + dh * o * (1.0 - tc * tc)
+            dz = dz_all[:, t]
+            dz[:, :h] = dc * g * i * (1.0 - i)
+            dz[:, h:2 * h] = dc * c_prev * f * (1.0 - f)
+            dz[:, 2 * h:3 * h] = dc * i * (1.0 - g * g)
+            dz[:, 3 * h:] = dh * tc * o * (1.0 - o)
+            dc_next = dc * f
+            dh_next = dz @ u.T
+        h_prev = np.concatenate([np.zeros((n, 1, h), x.dtype), hs[:, :-1]], axis=1)
+        flat_dz = dz_all.reshape(-1, 4 * h)
+        du = h_prev.reshape(-1, h).T @ flat_dz
+        dw = x.reshape(-1, x.shape[2]).T @ flat_dz
+        db = flat_dz.sum(axis=0)
+        dx = dz_all @ w.T
+        return dx, dw, du, db
+
+    def predict(self, flat: np.ndarray, x: np.ndarray) -> np.ndarray:
+        p = self.views(flat)
+        h1, _ = self._lstm(x, p["W1"], p["U1"], p["b1"])
+        h2, _ = self._lstm(h1, p["W2"], p["U2"], p["b2"])
+        a1 = _sig(h2[:, -1] @ p["V1"] + p["c1"])
+        a2 = _sig(a1 @ p["V2"] + p["c2"])
+        return _sig(a2 @ p["V3"] + p["c3"])[:, 0]
+
+    def loss_and_grad(self, flat, x, y, rng=None, dropout: float = 0.2):
+        """Mean binary cross-entropy of a batch and its gradient; `rng`
+        switches dropout on."""
+        p = self.views(flat)
+        n, steps, _ = x.shape
+        keep = 1.0 - dropout
+        h1, cache1 = self._lstm(x, p["W1"], p["U1"], p["b1"])
+        m1 = (rng.random(h1.shape) < keep).astype(x.dtype) / keep if rng is not None else None
+        x2 = h1 * m1 if m1 is not None else h1
+        h2, cache2 = self._lstm(x2, p["W2"], p["U2"], p["b2"])
+        last = h2[:, -1]
+        m2 = (rng.random(last.shape) < keep).astype(x.dtype) / keep if rng is not None else None
+        d = last * m2 if m2 is not None else last
+        a1 = _sig(d @ p["V1"] + p["c1"])
+        a2 = _sig(a1 @ p["V2"] + p["c2"])
+        prob = _sig(a2 @ p["V3"] + p["c3"])[:, 0]
+        q = np.clip(prob, 1e-7, 1 - 1e-7)
+        loss = float(-np.mean(y * np.log(q) + (1 - y) * np.log(1 - q)))
+
+        g = np.zeros_like(flat)
+        gv = self.views(g)
+        dz3 = ((prob - y) / n)[:, None].astype(x.dtype)
+        gv["V3"][...] = a2.T @ dz3
+        gv["c3"][...] = dz3.sum(axis=0)
+        dz2 = (dz3 @ p["V3"].T) * a2 * (1 - a2)
+        gv["V2"][...] = a1.T @ dz2
+        gv["c2"][...] = dz2.sum(axis=0)
+        dz1 = (dz2 @ p["V2"].T) * a1 * (1 - a1)
+        gv["V1"][...] = d.T @ dz1
+        gv["c1"][...] = dz1.sum(axis=0)
+        dd = dz1 @ p["V1"].T
+        dlast = dd * m2 if m2 is not None else dd
+        dh2 = np.zeros_like(h2)
+        dh2[:, -1] = dlast
+        dx2, gv["W2"][...], gv["U2"][...], gv["b2"][...] = self._lstm_back(dh2, x2, h2, cache2, p["W2"], p["U2"])
+        dh1 = dx2 * m1 if m1 is not None else dx2
+        _, gv["W1"][...], gv["U1"][...], gv["b1"][...] = self._lstm_back(dh1, x, h1, cache1, p["W1"], p["U1"])
+        return loss, g
+
+
+def rmsprop_step(w: np.ndarray, acc: np.ndarray, grad: np.ndarray, lr: float) -> None:
+    acc *= RHO
+    acc += (1 - RHO) * grad * grad
+    w -= lr * grad / (np.sqrt(acc) + EPS)
+
+
+def windows_array(values: pd.Series, steps: int, n_features: int) -> np.ndarray:
+    """Stack flattened windows into (rows, steps, features); an input that is
+    still missing sits at the standardised mean, 0."""
+    x = np.stack(values.to_numpy()).astype(np.float32).reshape(-1, steps, n_features)
+    return np.nan_to_num(x, nan=0.0)
+
+
+STATE_SCHEMA = T.StructType(
+    [
+        T.StructField("fold", T.IntegerType()),
+        T.StructField("chunk", T.IntegerType()),
+        T.StructField("n", T.DoubleType()),
+        T.StructField("loss_sum", T.DoubleType()),
+        T.StructField("w", T.ArrayType(T.FloatType())),
+        T.StructField("a", T.ArrayType(T.FloatType())),
+    ]
+)
+
+
+def _chunks(fold: int, n: float, loss_sum: float, w: np.ndarray, a: np.ndarray) -> pd.DataFrame:
+    k = math.ceil(w.size / CHUNK)
+    return pd.DataFrame(
+        {
+            "fold": np.full(k, fold, dtype=np.int32),
+            "chunk": np.arange(k, dtype=np.int32),
+            "n": np.full(k, n),
+            "loss_sum": np.full(k, loss_sum),
+            "w": [w[i * CHUNK:(i + 1) * CHUNK] for i in range(k)],
+            "a": [a[i * CHUNK:(i + 1) * CHUNK] for i in range(k)],
+        }
+    )
+
+
+def _sum_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
+    n = pdf["n"].to_numpy()
+    w = np.stack(pdf["w"].to_numpy()).astype(np.float64)
+    a = np.stack(pdf["a"].to_numpy()).astype(np.float64)
+    total = n.sum()
+    return pd.DataFrame(
+        {
+            "fold": [int(pdf["fold"].iloc[0])],
+            "chunk": [int(pdf["chunk"].iloc[0])],
+            "n": [total],
+            "loss_sum": [float(pdf["loss_sum"].sum())],
+            "w": [(w.sum(axis=0) / total).astype(np.float32)],
+            "a": [(a.sum(axis=0) / total).astype(np.float32)],
+        }
+    )
+
+
+def state_from_rows(pdf: pd.DataFrame, size: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Reassemble each fold's flat weights and optimiser state from chunks."""
+    out = {}
+    for fold, part in pdf.groupby("fold"):
+        part = part.sort_values("chunk")
+        w = np.concatenate(part["w"].to_list()).astype(np.float32)
+        a = np.concatenate(part["a"].to_list()).astype(np.float32)
+        if w.size != size:
+            raise ValueError(f"fold {fold}: stored weights have {w.size} values, the network {size}")
+        out[int(fold)] = (w, a)
+    return out
+
+
+def train_epoch(
+    windows: DataFrame,
+    state_bc,
+    n_features: int,
+    steps: int,
+    units: int,
+    epoch: int,
+    lr: float = 0.001,
+    batch: int = 512,
+    dropout: float = 0.2,
+    seed: int = 42,
+) -> DataFrame:
+    """One epoch over `windows` (fold, window, target): every partition trains
+    from the broadcast state, then the partitions' results are averaged per
+    fold, weighted by the windows each trained on."""
+
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyspark import TaskContext
+
+        net = Net(n_features, units)
+        start = state_bc.value
+        part_id = TaskContext.get().partitionId() if TaskContext.get() else 0
+        local: dict[int, list] = {}
+        for pdf in batches:
+            for fold, rows in pdf.groupby("fold"):
+                fold = int(fold)
+                if fold not in start:
+                    continue
+                if fold not in local:
+                    w0, a0 = start[fold]
+                    local[fold] = [w0.copy(), a0.copy(), 0.0, 0.0]
+                st = local[fold]
+                x = windows_array(rows["window"], steps, n_features)
+                y = rows["target"].to_numpy(dtype=np.float32)
+                rng = np.random.default_rng([seed, epoch, part_id, fold, int(st[2])])
+                order = rng.permutation(len(y))
+                for b in range(0, len(order), batch):
+                    idx = order[b:b + batch]
+                    loss, grad = net.loss_and_grad(st[0], x[idx], y[idx], rng, dropout)
+                    rmsprop_step(st[0], st[1], grad, lr)
+                    st[2] += len(idx)
+                    st[3] += loss * len(idx)
+        for fold, (w, a, n, loss_sum) in local.items():
+            if n > 0:
+                yield _chunks(fold, n, loss_sum, w * n, a * n)
+
+    trained = windows.select("fold", "window", "target").mapInPandas(train, STATE_SCHEMA)
+    return trained.groupBy("fold", "chunk").applyInPandas(_sum_chunks, STATE_SCHEMA)
+
+
+def score(windows: DataFrame, weights_bc, n_features: int, steps: int, units: int, batch: int = 2048) -> DataFrame:
+    """Add `probability` to every window row, by the weights of its fold."""
+    out_schema = T.StructType(windows.schema.fields + [T.StructField("probability", T.DoubleType())])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        net = Net(n_features, units)
+        weights = weights_bc.value
+        for pdf in batches:
+            prob = np.full(len(pdf), np.nan)
+            for fold, rows in pdf.groupby("fold"):
+                x = windows_array(rows["window"], steps, n_features)
+                pos = pdf.index.get_indexer(rows.index)
+                for b in range(0, len(x), batch):
+                    prob[pos[b:b + batch]] = net.predict(weights[int(fold)], x[b:b + batch])
+            yield pdf.assign(probability=prob)
+
+    return windows.mapInPandas(run, out_schema)
+
+
+def fit(
+    windows: DataFrame,
+    model_dir: str,
+    n_features: int,
+    steps: int = 24,
+    units: int = 400,
+    epochs: int = 10,
+    lr: float = 0.001,
+    batch: int = 512,
+    seed: int = 42,
+) -> dict[int, np.ndarray]:
+    """Train one network per fold on `windows` (fold, window, target) and
+    return the final weights per fold. Each epoch's averaged state is written
+    under `model_dir/epoch=<e>`; a rerun resumes after the last complete
+    epoch, so a lost driver or executor costs at most one epoch."""
+    spark = windows.sparkSession
+    net = Net(n_features, units)
+    folds = sorted(r.fold for r in windows.select("fold").distinct().collect())
+    state = {f: (net.init(seed + f), np.zeros(net.size, np.float32)) for f in folds}
+    for e in range(epochs):
+        path = os.path.join(model_dir, f"epoch={e}")
+        if not _complete(spark, path):
+            bc = spark.sparkContext.broadcast(state)
+            averaged = train_epoch(windows, bc, n_features, steps, units, e, lr, batch, seed=seed)
+            averaged.write.mode("overwrite").parquet(path)
+            bc.unpersist()
+        stored = spark.read.parquet(path).toPandas()
+        state = {**state, **state_from_rows(stored, net.size)}
+    return {f: w for f, (w, _) in state.items()}
+
+
+def training_log(spark, model_dir: str) -> DataFrame:
+    """Per fold and epoch: windows trained on and their mean loss."""
+    log = spark.read.parquet(model_dir).where(F.col("chunk") == 0)
+    return log.select(
+        "fold", F.col("epoch").cast("int"), F.col("n").cast("bigint").alias("windows"),
+        (F.col("loss_sum") / F.col("n")).alias("mean_loss"),
+    )
+
+
+def _complete(spark, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)

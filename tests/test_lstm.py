@@ -1,0 +1,73 @@
+"""The recurrent network: exact gradients, and data-parallel training that
+learns a planted signal well enough to beat the majority class on held-out
+windows."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import numpy as np
+import pandas as pd
+
+from plenum.operators import lstm
+
+
+def test_gradient_matches_finite_differences():
+    net = lstm.Net(3, 4, (5, 5))
+    w = net.init(1, np.float64)
+    rng = np.random.default_rng(0)
+    x = rng.standard_normal((6, 5, 3))
+    y = (rng.random(6) > 0.5).astype(float)
+    _, grad = net.loss_and_grad(w, x, y)
+    num = np.zeros_like(w)
+    h = 1e-6
+    for i in range(w.size):
+        up, down = w.copy(), w.copy()
+        up[i] += h
+        down[i] -= h
+        num[i] = (net.loss_and_grad(up, x, y)[0] - net.loss_and_grad(down, x, y)[0]) / (2 * h)
+    assert np.abs(num - grad).max() < 1e-7 * max(1.0, np.abs(grad).max())
+
+
+def test_chunks_round_trip_the_weights():
+    net = lstm.Net(2, 300)
+    w = net.init(3)
+    a = np.arange(net.size, dtype=np.float32)
+    rows = lstm._chunks(1, 1.0, 0.5, w, a)
+    state = lstm.state_from_rows(rows, net.size)
+    assert np.array_equal(state[1][0], w) and np.array_equal(state[1][1], a)
+
+
+def planted(n: int, steps: int, seed: int) -> pd.DataFrame:
+    """Random windows whose target is 1 when the first feature's last three
+    steps sum above zero."""
+    rng = np.random.default_rng(seed)
+    x = rng.standard_normal((n, steps, 2))
+    y = (x[:, -3:, 0].sum(axis=1) > 0).astype(float)
+    return pd.DataFrame({
+        "fold": np.where(np.arange(n) % 2 == 0, 1, 2).astype(np.int32),
+        "key": np.arange(n, dtype=np.int64),
+        "window": list(x.reshape(n, -1)),
+        "target": y,
+    })
+
+
+def test_training_beats_the_majority_class(spark):
+    steps, units = 6, 8
+    train = spark.createDataFrame(planted(4000, steps, 0)).repartition(4, "key")
+    test = spark.createDataFrame(planted(1000, steps, 1))
+    model_dir = os.path.join(tempfile.mkdtemp(prefix="plenum-lstm-"), "model")
+    weights = lstm.fit(train, model_dir, 2, steps, units, epochs=6, lr=0.01, batch=64)
+    assert sorted(weights) == [1, 2]
+    bc = spark.sparkContext.broadcast(weights)
+    scored = lstm.score(test, bc, 2, steps, units).toPandas()
+    truth = scored["target"].to_numpy()
+    accuracy = ((scored["probability"].to_numpy() >= 0.5) == (truth == 1)).mean()
+    majority = max(truth.mean(), 1 - truth.mean())
+    assert accuracy > majority + 0.15, (accuracy, majority)
+    log = lstm.training_log(spark, model_dir).toPandas()
+    assert len(log) == 12 and (log["windows"] == 2000).all()
+    # A rerun finds every epoch complete and returns the same weights.
+    again = lstm.fit(train, model_dir, 2, steps, units, epochs=6, lr=0.01, batch=64)
+    assert all(np.array_equal(again[f], weights[f]) for f in weights)
