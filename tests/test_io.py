@@ -81,7 +81,9 @@ def test_text_export_round_trip_with_odd_text(spark):
     text.write_units(df, target)
     back = text.read_units(spark, target)
     assert same(back, df.select(*READING_COLUMNS))
-    assert sorted(os.listdir(target))[:2] == ["_SUCCESS", "unit_id=1"]
+    # Hidden checksum files of the local file system are not part of the layout.
+    listing = sorted(n for n in os.listdir(target) if not n.startswith("."))
+    assert listing == ["_SUCCESS", "unit_id=1", "unit_id=2"]
 
 
 def test_missing_ts_fails_before_anything_is_written(spark):
