@@ -257,7 +257,7 @@ def _pca(spark: SparkSession, root: str, keep_inputs: bool) -> DataFrame:
     from plenum.operators import pca
 
     cur = _cur(spark, root, FILL_COLUMNS)
-    names = pca.reference_names(SENSOR_COLUMNS, 3)
+    names = pca.positional_names(SENSOR_COLUMNS, 3)
     scored = pca.scores(cur, UNIT, SENSOR_COLUMNS, 3, names)
     if keep_inputs:
         return scored.select("unit_id", "ts", *SENSOR_COLUMNS, TARGET, *names)
