@@ -345,6 +345,15 @@ def fit(
     return {f: w for f, (w, _) in state.items()}
 
 
+def trained_weights(spark, model_dir: str, n_features: int, units: int, epochs: int) -> dict[int, np.ndarray] | None:
+    """The final weights per fold if all `epochs` epochs are stored, else None."""
+    path = os.path.join(model_dir, f"epoch={epochs - 1}")
+    if not _complete(spark, path):
+        return None
+    state = state_from_rows(spark.read.parquet(path).toPandas(), Net(n_features, units).size)
+    return {f: w for f, (w, _) in state.items()}
+
+
 def training_log(spark, model_dir: str) -> DataFrame:
     """Per fold and epoch: windows trained on and their mean loss."""
     log = spark.read.parquet(model_dir).where(F.col("chunk") == 0)

@@ -71,3 +71,6 @@ def test_training_beats_the_majority_class(spark):
     # A rerun finds every epoch complete and returns the same weights.
     again = lstm.fit(train, model_dir, 2, steps, units, epochs=6, lr=0.01, batch=64)
     assert all(np.array_equal(again[f], weights[f]) for f in weights)
+    stored = lstm.trained_weights(spark, model_dir, 2, units, 6)
+    assert all(np.array_equal(stored[f], weights[f]) for f in weights)
+    assert lstm.trained_weights(spark, model_dir, 2, units, 7) is None
