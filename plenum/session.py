@@ -12,17 +12,18 @@ from pyspark.sql import SparkSession
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 
-    On a cluster this setting points at storage every executor can reach. Only
-    when it is unset (a laptop or a test run) is a local folder created and set.
+    On a cluster this setting points at storage every executor can reach, and
+    is required. Only a local session without it gets a folder of its own.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = spark.sparkContext.getCheckpointDir()
-    if not conf:
-        conf = tempfile.mkdtemp(prefix="plenum-work-")
-        spark.conf.set("spark.checkpoint.dir", conf)
-    spark.sparkContext.setCheckpointDir(conf)
-    return conf
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="plenum-work-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -35,11 +36,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers for grouped pandas jobs.
+    """Make this package importable in Python workers.
 
     Where the package is installed on every executor this is a no-op in
-    effect; otherwise a zip of it is written once to the work folder and
-    added to the session's Python files.
+    effect. Otherwise Spark hands a zip of it, built in a local temporary
+    file, to the executors.
     """
     import zipfile
 
@@ -48,7 +49,7 @@ def ship_package(spark: SparkSession) -> None:
     if spark.conf.get("plenum.package.shipped", "false") == "true":
         return
     base = os.path.dirname(os.path.abspath(plenum.__file__))
-    target = os.path.join(work_dir(spark), f"plenum-{uuid.uuid4().hex[:8]}.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix="plenum-package-"), f"plenum-{uuid.uuid4().hex[:8]}.zip")
     with zipfile.ZipFile(target, "w") as z:
         for folder, _, files in os.walk(base):
             for name in files:
