@@ -41,8 +41,8 @@ def features(text: str | None) -> np.ndarray:
 class FtrlModel:
     """FTRL-proximal logistic regression; `rate`, `l1` and `l2` are its alpha, lambda 1 and lambda 2."""
 
-    rate: float = 0.3
-    l1: float = 2.0
+    rate: float = 3.0
+    l1: float = 10.0
     l2: float = 0.0
     beta: float = 1.0
 
