@@ -79,9 +79,9 @@ def fit(
 ) -> tuple[DataFrame, DataFrame]:
     """Coefficients per group (long form: keys..., term, coefficient) and the
     last training residual and innovation per group, for forecasting."""
-    # Columns constant within a group are left out of its regression.
+    # Columns constant or empty within a group are left out of its regression.
     spread = train.groupBy(*keys).agg(*[(F.min(c) < F.max(c)).alias(f"_v_{c}") for c in features])
-    data = train.join(spread, keys).withColumn("_one", F.lit(1.0))
+    data = train.fillna(0.0, features).join(spread, keys).withColumn("_one", F.lit(1.0))
     regs = ["_one", *features]
     usable = {c: f"_v_{c}" for c in features}
     beta = least_squares(data, keys, regs, target, usable)
@@ -128,7 +128,7 @@ def forecast(test: DataFrame, coefs: DataFrame, last: DataFrame, keys: list[str]
     t = test.join(wide, keys).join(last, keys, "left")
     reg = F.coalesce(F.col("_c_const"), F.lit(0.0))
     for c in features:
-        reg = reg + F.coalesce(F.col(f"_c_{c}"), F.lit(0.0)) * F.col(c)
+        reg = reg + F.coalesce(F.col(f"_c_{c}"), F.lit(0.0)) * F.coalesce(c, F.lit(0.0))
     phi = F.coalesce(F.col("_c_ar_1"), F.lit(0.0))
     theta = F.coalesce(F.col("_c_ma_1"), F.lit(0.0))
     h = F.col(pos) - F.col(last_pos)

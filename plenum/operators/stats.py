@@ -132,7 +132,6 @@ def exact_median(
     value: str = "value",
     max_distinct: int = 200_000,
     grid: int = 256,
-    max_rounds: int = 12,
 ) -> DataFrame:
     """Per group the exact median: the mean of the two middle values.
 
@@ -143,7 +142,7 @@ def exact_median(
     ranks. The driver only sees how many groups still need another round.
     """
     if not keys:
-        whole = exact_median(long.withColumn("_all", F.lit(0)), ["_all"], value, max_distinct, grid, max_rounds)
+        whole = exact_median(long.withColumn("_all", F.lit(0)), ["_all"], value, max_distinct, grid)
         return whole.drop("_all")
     v = F.col(value)
     weighted = long.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w"))
@@ -157,7 +156,7 @@ def exact_median(
         "_k2", F.floor(F.col("_n") / 2)
     )
     points = [i / grid for i in range(1, grid)]
-    for _ in range(max_rounds):
+    while True:
         big = state.where(F.col("_m") > max_distinct)
         if big.limit(1).count() == 0:
             break
@@ -243,7 +242,3 @@ def fill_from(df: DataFrame, fills: DataFrame, keys: list[str], columns: list[st
             if c != "_all"
         ]
     )
-
-
-def as_col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c

@@ -12,7 +12,7 @@ from plenum.operators import stats
 from plenum.operators.sequence import dense_positions, minute_bucket
 from plenum.plans.sql import with_current
 from plenum.schema import SENSOR_COLUMNS, TARGET
-from plenum.session import table_path
+from plenum.session import scratch_path, table_path, work_dir
 from plenum.sources.readings import current_readings
 
 
@@ -57,21 +57,21 @@ _PAIRS_SQL = (
 def prediction_alignment(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Each score with its probability, prediction and the truth of its reading.
 
-    With `target`, predictions and truth are also written per detector as two
-    outputs (`predicted/` and `expected/`, one folder per detector).
+    Predictions and truth are also written per detector as two outputs
+    (`predicted/` and `expected/`, one folder per detector), by default in the
+    work folder.
     """
     pairs = scored_pairs(spark, root)
     out = pairs.select(
         "score_id", "detector", "unit_id", "ts",
         ev.nan_to_null("score").alias("probability"), "predicted", "actual",
     )
-    if target is not None:
-        out.select("detector", "score_id", "unit_id", "ts", "probability", "predicted").write.mode(
-            "overwrite"
-        ).partitionBy("detector").parquet(f"{target}/predicted")
-        out.select("detector", "score_id", "unit_id", "ts", "actual").write.mode("overwrite").partitionBy(
-            "detector"
-        ).parquet(f"{target}/expected")
+    target = target or scratch_path(spark, "alignment")
+    work_dir(spark)
+    out = out.checkpoint()
+    for name, values in (("predicted", ["probability", "predicted"]), ("expected", ["actual"])):
+        part = out.select("detector", "score_id", "unit_id", "ts", *values)
+        part.write.mode("overwrite").partitionBy("detector").parquet(f"{target}/{name}")
     return out
 
 

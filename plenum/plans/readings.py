@@ -216,13 +216,18 @@ RATIO_FEATURE_SQL = with_current(
 )
 
 
+def written_modes(spark: SparkSession, rows: DataFrame, target: str | None) -> DataFrame:
+    """The rows as read back from their two outputs, one for each mode."""
+    target = target or scratch_path(spark, "modes")
+    modes.write_modes(rows, target)
+    return spark.read.schema(rows.schema).parquet(target).select(*rows.columns)
+
+
 def split_modes_setpoint(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Heating or cooling against both supply air and set point; writes each mode apart."""
     cur = current(spark, root, ["unit_id", "ts", "outdoor_air_temp", "supply_air_temp", "supply_air_temp_sp"])
     out = modes.split_modes_setpoint(cur).select("unit_id", "ts", "mode")
-    if target is not None:
-        modes.write_modes(out, target)
-    return out
+    return written_modes(spark, out, target)
 
 
 SPLIT_MODES_SETPOINT_SQL = with_current(
@@ -237,9 +242,7 @@ def split_modes_simple(spark: SparkSession, root: str, target: str | None = None
     """Heating or cooling against supply air only, equality cooling; writes each mode apart."""
     cur = current(spark, root, ["unit_id", "ts", "outdoor_air_temp", "supply_air_temp"])
     out = modes.split_modes_simple(cur).select("unit_id", "ts", "mode")
-    if target is not None:
-        modes.write_modes(out, target)
-    return out
+    return written_modes(spark, out, target)
 
 
 SPLIT_MODES_SIMPLE_SQL = with_current(

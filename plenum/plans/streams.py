@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenum.schema import TARGET
-from plenum.session import scratch_path, work_dir
+from plenum.session import scratch_path, table_path, work_dir
 from plenum.sources.readings import current_readings, read_current
 from plenum.streaming import upserts
 
@@ -19,7 +19,7 @@ def readings_stream_upsert(spark: SparkSession, root: str, target: str | None =
     read as a stream; returns the table once all files are processed."""
     target = target or scratch_path(spark, "current-readings-stream")
     checkpoint = checkpoint or scratch_path(spark, "current-readings-checkpoint")
-    upserts.run_readings_upsert(spark, root, target, checkpoint, pattern="ahu_readings.parquet")
+    upserts.run_readings_upsert(spark, table_path(root, "ahu_readings"), target, checkpoint)
     return read_current(spark, target)
 
 
@@ -32,5 +32,5 @@ def detector_stream_evaluation(spark: SparkSession, root: str, target: str | Non
     truth = current_readings(spark, root, ["unit_id", "ts", TARGET]).select(
         "unit_id", "ts", F.col(TARGET).alias("actual")
     ).checkpoint(eager=True)
-    upserts.run_detector_metrics(spark, root, truth, target, checkpoint, pattern="detector_scores.parquet")
+    upserts.run_detector_metrics(spark, table_path(root, "detector_scores"), truth, target, checkpoint)
     return spark.read.parquet(os.path.join(target, "metrics"))

@@ -109,18 +109,6 @@ def current_readings(
     return latest_per_key(raw, columns or READING_COLUMNS)
 
 
-def merge_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a cleaned batch into a current table; idempotent and order-free.
-
-    Because the winner of a key is a maximum, merging batches in any split, in
-    any order, or the same batch twice, yields the same table.
-    """
-    both = batch.select(*READING_COLUMNS)
-    if current is not None:
-        both = current.select(*READING_COLUMNS).unionByName(both)
-    return latest_per_key(both, READING_COLUMNS)
-
-
 def upsert_into(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """Merge `batch` into the table at `target`, keyed by (unit_id, ts).
 

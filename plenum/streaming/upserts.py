@@ -114,7 +114,8 @@ def run_detector_metrics(
     def step(batch: DataFrame, batch_id: int) -> None:
         part = batch_partials(batch, truth).withColumn("batch_id", F.lit(batch_id))
         part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(partial_dir)
-        metrics_from_partials(batch.sparkSession.read.parquet(partial_dir)).write.mode("overwrite").parquet(metrics_dir)
+        partials = batch.sparkSession.read.schema(part.schema).parquet(partial_dir)
+        metrics_from_partials(partials).write.mode("overwrite").parquet(metrics_dir)
 
     query = (
         stream.writeStream.foreachBatch(step)
