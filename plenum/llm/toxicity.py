@@ -85,7 +85,8 @@ def fit_toxicity(examples: DataFrame, passes: int = 4, model: FtrlModel = FtrlMo
         yield pa.RecordBatch.from_arrays([pa.array(v) for v in values], ["at", "weight"])
 
     chosen = examples.select("text", F.col("label").cast("int").alias("label")).where("label is not null")
-    fitted = chosen.repartition(1).mapInArrow(run, "at long, weight double").toPandas().sort_values("at")
+    placed = chosen.repartition(1).sortWithinPartitions("text", "label")  # the same order, and so model, each time
+    fitted = placed.mapInArrow(run, "at long, weight double").toPandas().sort_values("at")
     if fitted.empty:
         return np.empty(0, np.int64), np.empty(0), 0.0
     return fitted["at"].to_numpy()[1:], fitted["weight"].to_numpy()[1:], float(fitted["weight"].iloc[0])
