@@ -285,7 +285,7 @@ def _episode_days(episodes: DataFrame, last_day: dt.date) -> DataFrame:
     return episodes.withColumn("day", F.explode(F.sequence(F.to_date("started_at"), F.greatest(end, F.to_date("started_at")))))
 
 
-def _covering(readings: DataFrame, episodes: DataFrame) -> DataFrame:
+def covering(readings: DataFrame, episodes: DataFrame) -> DataFrame:
     """Pairs of reading and covering episode of the same unit.
 
     A range join on (unit, day): episodes are copied once per day they span,
@@ -309,7 +309,7 @@ def episode_target_attach(spark: SparkSession, root: str) -> DataFrame:
     eps = spark.read.parquet(table_path(root, "fault_episodes")).select(
         "episode_id", "unit_id", "fault_type", "started_at", "ended_at"
     )
-    r, days, cond = _covering(cur, eps)
+    r, days, cond = covering(cur, eps)
     joined = r.join(days, cond, "left").select(
         r.unit_id, r.ts, r.day, days.started_at, days.episode_id, days.fault_type
     )
@@ -347,7 +347,7 @@ def fault_episode_coverage(spark: SparkSession, root: str) -> DataFrame:
     eps = spark.read.parquet(table_path(root, "fault_episodes")).select(
         "episode_id", "unit_id", "fault_type", "fault_subtype", "started_at", "ended_at"
     )
-    r, days, cond = _covering(cur, eps)
+    r, days, cond = covering(cur, eps)
     joined = days.join(r, cond, "left")
     inside = r.ts.isNotNull()
     counts = joined.groupBy(days.episode_id, days.unit_id).agg(
@@ -376,6 +376,33 @@ GROUP BY f.episode_id, f.unit_id
 )
 
 
+def reading_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches in which a unit logged less often than its configured interval, and how many readings are missing.
+
+    Readings are put in order within each day, and a small table of the days'
+    first readings links each day to the next, so a long series is spread out.
+    """
+    settings = spark.read.parquet(table_path(root, "logger_settings")).where("logging_interval_s > 0")
+    times = spark.read.parquet(table_path(root, "ahu_readings")).select("unit_id", "ts").distinct()
+    times = times.withColumn("day", F.to_date("ts"))
+    next_day = F.lead("first").over(Window.partitionBy("unit_id").orderBy("day")).alias("next_day")
+    days = times.groupBy("unit_id", "day").agg(F.min("ts").alias("first")).select("unit_id", "day", next_day)
+    same_day = F.lead("ts").over(Window.partitionBy("unit_id", "day").orderBy("ts"))
+    steps = times.withColumn("next", same_day).join(days, ["unit_id", "day"]).join(settings, "unit_id")
+    ends = steps.select("unit_id", F.col("ts").alias("gap_start"), F.coalesce("next", "next_day").alias("gap_end"), "logging_interval_s")
+    missing = F.expr("(timestampdiff(MICROSECOND, gap_start, gap_end) - 1) div (logging_interval_s * 1000000)")
+    return ends.select("unit_id", "gap_start", "gap_end", missing.alias("missing")).where("missing > 0")
+
+
+READING_GAPS_SQL = with_current("""
+SELECT unit_id, ts AS gap_start, next AS gap_end,
+       (epoch_us(next) - epoch_us(ts) - 1) // (logging_interval_s * 1000000) AS missing
+FROM (SELECT unit_id, ts, lead(ts) OVER (PARTITION BY unit_id ORDER BY ts) AS next FROM cur)
+JOIN logger_settings USING (unit_id)
+WHERE logging_interval_s > 0 AND epoch_us(next) - epoch_us(ts) > logging_interval_s * 1000000
+""")
+
+
 def unit_series_export(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the current readings as headed text, one folder per unit, and read
     them back; the result equals the current readings."""
@@ -384,3 +411,14 @@ def unit_series_export(spark: SparkSession, root: str, target: str | None = None
     target = target or scratch_path(spark, "unit-series")
     text.write_units(current(spark, root), target)
     return text.read_units(spark, target)
+
+
+def landed_text_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge readings that landed as headed .csv files in `folder` into the
+    current-readings table at `target`, and return that table."""
+    from plenum.sources import text
+    from plenum.sources.readings import clean_readings, read_current, upsert_into
+
+    target = target or scratch_path(spark, "current-readings")
+    upsert_into(spark, clean_readings(text.read_landed_text(spark, folder)), target)
+    return read_current(spark, target)

@@ -9,9 +9,16 @@ schema restores the table exactly.
 
 from __future__ import annotations
 
+import csv
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from plenum.schema import CLEAN_SCHEMA, READING_COLUMNS
+from plenum.functions.clean import parse_number_text
+from plenum.schema import CLEAN_SCHEMA, DOUBLE_READINGS, LANDED_SCHEMA, READING_COLUMNS, TARGET
+from plenum.sources.readings import require_columns
 
 OPTIONS = {
     "header": "true",
@@ -44,3 +51,39 @@ def read_units(spark: SparkSession, target: str) -> DataFrame:
     df = spark.read.options(**read_options).schema(data_schema).option("basePath", target).csv(target)
     # The folder name carries unit_id; partition inference would make it an int.
     return df.withColumn("unit_id", df["unit_id"].cast("bigint")).select(*READING_COLUMNS)
+
+
+def files_by_header(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The .csv files in `folder` and the folders below it, by their first line."""
+    found = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv").text(folder)
+    lines = found.select(
+        "value", F.monotonically_increasing_id().alias("place"),
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"),
+    )
+    firsts = lines.where("start = 0").groupBy("path").agg(F.min_by("value", "place").alias("header"))
+    grouped = firsts.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths"))
+    return {r.header.lstrip("\ufeff"): [unquote(p) for p in r.paths] for r in grouped.collect()}
+
+
+def read_landed_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed readings from headed .csv files, with the schema of the landed table.
+
+    Columns are found by their names in each file's header; those that a file
+    lacks are null, others are left out. A file without `ts` is an error.
+    Empty text is null, as is text that is no number in a numeric column.
+    Records may span lines, so one file is read by one task.
+    """
+    options = {k: v for k, v in OPTIONS.items() if not k.startswith("timestamp")} | {"emptyValue": ""}
+    headers = {h: (next(csv.reader([h]), []), paths) for h, paths in files_by_header(spark, folder).items()}
+    for names, paths in headers.values():
+        require_columns(names, ["ts"], paths[0])
+    landed = spark.createDataFrame([], LANDED_SCHEMA)
+    for names, paths in headers.values():
+        texts = spark.read.options(**options).schema(StructType([StructField(n, StringType()) for n in names])).csv(paths)
+        columns = []
+        for field in LANDED_SCHEMA:
+            text = F.nullif(F.col(field.name), F.lit("")) if field.name in names else F.lit(None).cast("string")
+            number = field.name in DOUBLE_READINGS or field.name == TARGET
+            columns.append((parse_number_text(text) if number else text.try_cast(field.dataType)).alias(field.name))
+        landed = landed.unionByName(texts.select(*columns))
+    return landed
