@@ -1,15 +1,18 @@
 """Token ids of whole texts under a public byte-level BPE tokenizer file.
 
-The file is one of the `tokenizers` library (.json). Its vocabulary is run by
-tiktoken's encoder, which gives the same ids several times faster.
+The file is one of the `tokenizers` library (.json), which gives the ids. Words
+come back again and again, so each is encoded once and then looked up.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
+from functools import cache
 
 import numpy as np
+from tokenizers import Tokenizer
 
 ID = np.dtype("<u4")
 
@@ -37,18 +40,39 @@ def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
     return {bytes(byte_of[c] for c in t): i for t, i in ordinary.items()}, added
 
 
+# A word with the white space before it. No token of a byte-level vocabulary reaches from
+# a word into the white space after it. The four separators from 1C to 1F aren't white space there.
+CHUNK = re.compile(r"[^\S\x1C-\x1F]*[\S\x1C-\x1F]+|[^\S\x1C-\x1F]+")
+
+
+@cache
+def word_ids(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
+    """A tokenizer and the ids of words it has met; a Python worker keeps both from task to task."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core
+    return Tokenizer.from_file(path), {}
+
+
 class Encoder:
     """Ids of texts as little-endian unsigned 32-bit integers.
 
     Equals `Tokenizer.encode(text, add_special_tokens=False)`: added tokens
-    written out in a text become their own ids. None counts as empty.
+    written out in a text become their own ids. None counts as empty. Between
+    texts, at most `most` words of up to `longest` characters are remembered.
     """
 
-    def __init__(self, path: str):
-        import tiktoken
-
-        ranks, added = read_vocabulary(path)
-        self.core = tiktoken.Encoding("vocabulary", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    def __init__(self, path: str, most: int = 1 << 19, longest: int = 40):
+        self.core, self.known = word_ids(path)
+        self.most, self.longest = most, longest
 
     def encode(self, text: str | None) -> np.ndarray:
-        return self.core.encode_to_numpy(text, allowed_special="all").astype(ID, copy=False) if text else np.empty(0, ID)
+        words = CHUNK.findall(text or "")
+        if new := list(set(words).difference(self.known)):
+            found = self.core.encode_batch_fast(new, add_special_tokens=False)
+            self.known.update((word, np.array(e.ids, ID).tobytes()) for word, e in zip(new, found))
+        ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), ID)
+        for word in new:
+            if len(word) > self.longest:
+                del self.known[word]
+        if len(self.known) > self.most:
+            self.known.clear()
+        return ids
