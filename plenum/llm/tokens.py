@@ -40,9 +40,9 @@ def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
     return {bytes(byte_of[c] for c in t): i for t, i in ordinary.items()}, added
 
 
-# A word with the white space before it. No token of a byte-level vocabulary reaches from
-# a word into the white space after it. The four separators from 1C to 1F aren't white space there.
-CHUNK = re.compile(r"[^\S\x1C-\x1F]*[\S\x1C-\x1F]+|[^\S\x1C-\x1F]+")
+# A word with the white space before it; a mark that ends letters is apart, so fewer words differ. No token of a
+# byte-level vocabulary reaches over these bounds. The separators from 1C to 1F aren't white space there.
+CHUNK = re.compile(r"[^\S\x1C-\x1F]*(?:[^\W\d_]+(?=[\s,.;:])|[\S\x1C-\x1F]+)|[^\S\x1C-\x1F]+")
 
 
 @cache
@@ -60,7 +60,7 @@ class Encoder:
     texts, at most `most` words of up to `longest` characters are remembered.
     """
 
-    def __init__(self, path: str, most: int = 1 << 19, longest: int = 40):
+    def __init__(self, path: str, most: int = 1 << 20, longest: int = 40):
         self.core, self.known = word_ids(path)
         self.most, self.longest = most, longest
 
