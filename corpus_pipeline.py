@@ -55,8 +55,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def balanced(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Samples documents so that small sources, languages and topics weigh more."""
     ship_package(spark)
-    marked = mixing.vocabulary_topics(put_aside(docs), topics=8)
-    mixed = mixing.mix(marked, {"source": 0.8, "lang": 0.8, "topic": 0.9}, share=0.8)
+    marked = mixing.vocabulary_topics(put_aside(docs), topics=8, tokenizer=tokenizer_file(BYTE_BPE))
+    mixed = mixing.mix(marked, {"source": 0.8, "lang": 0.8, "topic": 0.9}, share=0.8, tokens="n_tokens")
     return as_documents(mixed.where("chosen"), docs)
 
 

@@ -28,9 +28,9 @@ def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 def balanced_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the rate at which its source, language and topic are sampled, and whether it was chosen."""
-    docs = mixing.vocabulary_topics(read(spark, folder, "documents"), topics=8).drop("text")
-    mixed = mixing.mix(docs, {"source": 0.8, "lang": 0.8, "topic": 0.9}, share=0.8)
-    return mixed.select("doc_id", "source", "lang", "topic", "n_words", "rate", "chosen")
+    docs = mixing.vocabulary_topics(read(spark, folder, "documents"), topics=8, tokenizer=tokenizer_file(BYTE_BPE)).drop("text")
+    mixed = mixing.mix(docs, {"source": 0.8, "lang": 0.8, "topic": 0.9}, share=0.8, tokens="n_tokens")
+    return mixed.select("doc_id", "source", "lang", "topic", "n_words", "n_tokens", "rate", "chosen")
 
 
 def text_token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,15 +15,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plenum.llm.batches import extend
+from plenum.llm.tokens import TokenLength
 from plenum.session import scratch_path
 
 
-def vocabulary_topics(docs: DataFrame, topics: int, text: str = "text") -> DataFrame:
-    """`docs` with `n_words` and, for tables without a topic of their own, `topic`:
-    the one of so many equal parts of the vocabulary from which most of the text's
-    longer words come; null without such words."""
+def vocabulary_topics(docs: DataFrame, topics: int, tokenizer: str, text: str = "text") -> DataFrame:
+    """`docs` with `n_words`, `n_tokens` and, for tables without a topic of their own,
+    `topic`: the one of so many equal parts of the vocabulary from which most of the
+    text's longer words come; null without such words.
+
+    `tokenizer` is the path of a byte-level BPE file on every executor.
+    """
 
     def start():
+        length = TokenLength(tokenizer)
+
         def work(texts):
             counts, found = [], []
             for body in texts:
@@ -31,11 +37,11 @@ def vocabulary_topics(docs: DataFrame, topics: int, text: str = "text") -> DataF
                 long = np.fromiter((crc32(w) for w in words if len(w) > 8), np.int64)
                 counts.append(len(words))
                 found.append(int(np.bincount(long % topics).argmax()) if len(long) else None)
-            return counts, found
+            return counts, [length(t) for t in texts], found
 
         return work
 
-    return extend(docs, [text], {"n_words": "long", "topic": "int"}, start)
+    return extend(docs, [text], {"n_words": "long", "n_tokens": "long", "topic": "int"}, start)
 
 
 def category(name: str) -> Column:

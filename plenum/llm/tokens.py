@@ -76,3 +76,45 @@ class Encoder:
         if len(self.known) > self.most:
             self.known.clear()
         return ids
+
+
+# A space after white space that no word follows; only there may a token reach over the bound before a space.
+LOOSE_SPACE = re.compile(r"\s\x20(?:\s|$)")
+
+
+@cache
+def word_lengths(path: str) -> tuple[Tokenizer, dict[str, int]]:
+    """A tokenizer and the token counts of words it has met; a Python worker keeps both from task to task."""
+    return word_ids(path)[0], {}
+
+
+class TokenLength:
+    """Number of tokens of whole texts, equal to the number of ids that `Encoder` gives.
+
+    Most texts can be cut before each space, which is faster than by `CHUNK`.
+    Words are remembered as in `Encoder`: those cut off at a space without it,
+    and any other piece with a space put in front.
+    """
+
+    def __init__(self, path: str, most: int = 1 << 20, longest: int = 40):
+        self.core, self.known = word_lengths(path)
+        self.most, self.longest = most, longest
+
+    def __call__(self, text: str | None) -> int:
+        if not text:
+            return 0
+        if LOOSE_SPACE.search(text):
+            words = [f" {w}" for w in CHUNK.findall(text)]
+        else:
+            words = text.split(" ")
+            words[0] = f" {words[0]}"
+        if new := list(set(words).difference(self.known)):
+            found = self.core.encode_batch_fast([w[1:] if w[:1] == " " else f" {w}" for w in new], add_special_tokens=False)
+            self.known.update(zip(new, map(len, found)))
+        total = sum(map(self.known.__getitem__, words))
+        for word in new:
+            if len(word) > self.longest:
+                del self.known[word]
+        if len(self.known) > self.most:
+            self.known.clear()
+        return total

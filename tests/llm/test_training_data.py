@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from plenum.llm import mixing, packing, token_files, toxicity, vector_search
+from plenum.llm import jobs, mixing, packing, token_files, toxicity, vector_search
 from plenum.llm.jobs import BYTE_BPE
 from plenum.llm.tokens import ID, tokenizer_file
 
@@ -155,6 +155,21 @@ def test_mix_keeps_the_share_and_lifts_small_sources(spark):
     assert mixing.mix(docs.limit(0), {"source": 0.5}, share=0.5).count() == 0
 
 
+def test_mix_weighs_documents_by_their_tokens(spark, docs, tmp_path):
+    odd = ["  two  spaces\n \n end ", " a\n  b", "a \n b\t c  ", "\u3000 x \xa0 y", " ", "x <|endoftext|>  <|endoftext|> y"]
+    table = docs.select("doc_id", "text").union(spark.createDataFrame(list(enumerate(odd, 1000)), "doc_id long, text string"))
+    marked = mixing.vocabulary_topics(table, topics=8, tokenizer=tokenizer_file(BYTE_BPE)).collect()
+    assert [r.n_tokens for r in marked] == [len(true_ids(r.text)) for r in marked]
+
+    # Equal tokens in both languages, but one of them has no spaces.
+    spaced, joined = "some plain words in a row " * 20, "漢字仮名交" * 20
+    sizes = [len(true_ids(t)) for t in (spaced, joined)]
+    rows = [(i, spaced, "s", "en") for i in range(20 * sizes[1])] + [(-1 - i, joined, "s", "ja") for i in range(20 * sizes[0])]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    rates = {r.lang: r.rate for r in jobs.balanced_mix(spark, str(tmp_path)).select("lang", "rate").distinct().collect()}
+    assert rates["en"] == pytest.approx(rates["ja"], rel=0.01)
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark):
     import corpus_pipeline as pipeline
 
