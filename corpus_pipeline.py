@@ -45,11 +45,15 @@ def shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document of smallest id of each group of near copies."""
+    """Keeps one row of each group of near copies: that of smallest id, or one without an id if none has any."""
     ship_package(spark)
-    groups = simhash.near_duplicates(docs, words=3, radius=3)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
+    path = scratch_path(spark, "numbered")  # written, as row numbers may differ when worked out again
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("_row").alias("row"))
+    groups = simhash.near_duplicates(rows.select(key.alias("key"), "text"), words=3, radius=3, doc_id="key")
+    firsts = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("_row"))
+    return rows.join(firsts, "_row", "left_semi").select(*docs.columns)
 
 
 def balanced(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

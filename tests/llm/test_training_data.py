@@ -170,6 +170,17 @@ def test_mix_weighs_documents_by_their_tokens(spark, docs, tmp_path):
     assert rates["en"] == pytest.approx(rates["ja"], rel=0.01)
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    import corpus_pipeline as pipeline
+
+    text = lambda i: " ".join(f"w{i}x{j}" for j in range(60))
+    rows = [(None, text(0)), (None, text(1)), (None, text(1)), (None, text(2)), (7, text(2)), (5, text(2))]
+    rows += [(8, text(3)), (8, text(3)), (8, text(4)), (9, text(4))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in pipeline.near_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(None, text(0)), (None, text(1)), (5, text(2)), (8, text(3)), (8, text(4))], key=str)
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark):
     import corpus_pipeline as pipeline
 
