@@ -25,8 +25,19 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 
-# What may be an identifier too: four or more digits among a few letters and joining marks, or a handle.
-IDENTIFIER = r"(?<![A-Za-z0-9@])(?:(?:[A-Z]{1,4}-?)?[0-9](?:[._/-]?[A-Za-z]{0,2}[0-9]){3,}+[A-Za-z0-9]*+|@[A-Za-z0-9_]{3,}+)"
+# Digits in groups with single spaces or brackets between them, such as "020 7946 0958" and "(555) 010-1234". A
+# single digit or more than eight after a space are a number of their own.
+BRACKETED, JOINED = r"\([0-9]{1,8}\)", r"(?:[._/-][0-9]{1,8}+)*+(?![A-Za-z0-9])"
+GROUPED = (
+    rf"(?=(?:[\x20()._/-]{{0,3}}+[0-9]){{4}})(?:{BRACKETED}|[0-9]{{1,8}}+{JOINED})"
+    rf"(?:[\x20._/-]?{BRACKETED}|(?:\x20|(?<=\))[._/-]?)[0-9]{{2,8}}+{JOINED})++"
+)
+
+# What may be an identifier too: grouped digits, four or more digits among a few letters and joining marks, or a handle.
+IDENTIFIER = (
+    rf"(?<![A-Za-z0-9@])(?:(?:[A-Z]{{1,4}}-?)?(?:{GROUPED}|[0-9](?:[._/-]?[A-Za-z]{{0,2}}[0-9]){{3,}}+[A-Za-z0-9]*+)"
+    r"|@[A-Za-z0-9_]{3,}+)"
+)
 
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 
@@ -128,14 +139,15 @@ def find_personal_data(
     checked = [valid_spans(F.col("body"), kind) for kind in PATTERNS]
     around = lambda found: F.transform(found, lambda s: F.struct(*(s[c].alias(c) for c in ("kind", "start", "end", "value")), contexts(F.col("body"), s).alias("contexts")))
 
-    def apart(base: Column, other: Column = spans(F.col("body"), "other", IDENTIFIER)) -> Column:
-        """The valid spans, and the other identifiers that touch none of them."""
-        free = F.filter(other, lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-        return F.struct(around(base).alias("base"), around(free).alias("other"))
+    def apart(base: Column) -> Column:
+        """The valid spans, and the other identifiers in the text between them."""
+        width = lambda s: s["end"] - s["start"]
+        rest = F.aggregate(base, F.col("body"), lambda t, s: F.overlay(t, F.repeat(F.lit("|"), width(s)), s["start"] + 1, width(s)))
+        return F.struct(around(base).alias("base"), around(let(rest, lambda t: spans(t, "other", IDENTIFIER))).alias("other"))
 
     path = scratch_path(spark, "spans")
-    nothing = F.array().cast(SPAN)
-    found = F.when(F.col("body").rlike("[0-9@]"), let(F.concat(*checked), lambda base: apart(base))).otherwise(apart(nothing, nothing))
+    nothing = around(F.array().cast(SPAN))
+    found = F.when(F.col("body").rlike("[0-9@]"), let(F.concat(*checked), apart)).otherwise(F.struct(nothing.alias("base"), nothing.alias("other")))
     rows.select("doc_id", "text_key", found.alias("spans")).select("doc_id", "text_key", "spans.*").write.parquet(path)
     found = spark.read.parquet(path)
 

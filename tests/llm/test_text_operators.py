@@ -212,6 +212,16 @@ def test_contexts_lead_to_unknown_identifiers(spark):
     assert not any(found for i, found in got.items() if i != 50)
 
 
+def test_contexts_lead_to_numbers_in_groups(spark):
+    numbers = ["06 12 34 56 78", "(555) 010-1234", "020 7946 0958", "0 (20) 7946 0959", "5550107777"]
+    rows = [(i, f"some text {i} please call +1 (555) 010-{1000 + i} today and go on") for i in range(40)]
+    rows += [(50 + i, f"you can please call {n} today or not") for i, n in enumerate(numbers)]
+    rows += [(60, "you can please call 020 7946 0960 2 times"), (61, "from 10.0.0.1 55501078 today or please call 5550107779 12 times")]
+    got = {r.doc_id: [s.value for s in r.more] for r in pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[50 + i] for i in range(len(numbers))] == [[n] for n in numbers]
+    assert got[60] == ["020 7946 0960"] and got[61] == ["55501078", "5550107779"]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert line_dedup.drop_common_lines(none, 10).count() == 0
