@@ -10,11 +10,22 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Separators between the entries of a menu or a breadcrumb trail.
-MENU_MARKS = r"[|>»•·]"
+# Separators between the entries of a menu or a breadcrumb trail. Marks that begin a line, such as bullets and quote
+# marks, separate nothing, nor does "||".
+MENU_MARKS = r"[^\s|>»•·]\s*+(?:[»•·]|\|(?!\|)|(?<=\s)>(?=\s))"
 
-# Marks repeated as decoration or shouting, such as "!!" and "***".
-REPEATED_MARKS = r"([!?*#$%&=_~^+-])\1"
+# Marks repeated as decoration or shouting: behind a word, as in "now!!" and "word***", or on their own. Operators
+# such as "==" and "===" stand on their own too and don't count.
+REPEATED_MARKS = r"(?<=[^\s!?*#$%&=_~^+-])([!?*#$%&=_~^+-])\1+(?!\S)|(?<!\S)(?:!!+|([?*#$%&_~^+-])\2\2+)(?!\S)"
+
+# What opens emphasis, as in "**word**", whose end looks like decoration.
+EMPHASIS = r"(?<!\S)(?:\*\*|__|~~)(?=[^\s*_~])"
+
+# A line of nothing but marks, one of them three times or more in a row.
+RULE = r"^[^\p{L}\p{N}]*?([!?*#%&=_~^+-])\1\1[^\p{L}\p{N}]*+$"
+
+# Signs of program code, in which "|" and ">" are operators, and rows of a table.
+CODE = r"[(){}\[\];=$\\]|\s--?[A-Za-z]|^\s*+\|.*\|\s*$"
 
 # Phrases of notices that stand on many pages and say nothing of their own.
 BOILERPLATE = (
@@ -33,14 +44,18 @@ def words(text: Column) -> Column:
 def line_fails(line: Column) -> Column:
     """Whether a line is decoration, a menu or boilerplate.
 
-    Punctuation: marks repeated once or more for every four words. Navigation:
-    a menu mark for every four words. Boilerplate: a phrase of the list, in a
-    line of up to 20 words.
+    Punctuation: nothing but marks, or three repeated marks or more and one for
+    every four words. Navigation: as many menu marks, in a line that isn't code
+    or a table. Boilerplate: a phrase of the list, in a line of up to 20 words.
+    Ends of emphasis and of quotations in « » don't count.
     """
-    # A word is about six characters; a rule first needs one of its marks, so most lines skip the counts.
+    # A rule first needs one of its marks, which is quick to see, so most lines skip the counts.
     n_words = F.size(F.split(line, r"[\x20\x09-\x0D]+"))
-    dense = lambda pattern: line.rlike(pattern) & (4 * F.regexp_count(line, F.lit(pattern)) >= n_words)
-    return dense(REPEATED_MARKS) | dense(MENU_MARKS) | (line.rlike(BOILERPLATE) & (n_words <= 20))
+    count = lambda pattern: F.regexp_count(line, F.lit(pattern))
+    dense = lambda marks, opening: count(marks) - count(opening) >= F.greatest(F.lit(3), n_words / 4)
+    decoration = line.rlike(r"([!?*#$%&=_~^+-])\1") & (dense(REPEATED_MARKS, EMPHASIS) | line.rlike(RULE))
+    menu = line.rlike("[|>»•·]") & dense(MENU_MARKS, "«") & ~line.rlike(CODE)
+    return decoration | menu | (line.rlike(BOILERPLATE) & (n_words <= 20))
 
 
 def clean_lines(text: Column) -> Column:

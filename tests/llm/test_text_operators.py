@@ -171,6 +171,20 @@ def test_quality_drops_lines_then_documents(spark):
     assert got[1].text == got[3].text == "\n".join(prose)
 
 
+def test_quality_keeps_clean_short_lines(spark):
+    clean = [
+        "## Installation guide", "### C++", "• 2 cups flour", "  · salt", "> Thanks, that worked.", "> > Did it?", "Really?? Yes!!",
+        "« Bonjour, dit-elle. »", "« Oui. » « Non. » « Si. » « Ah. »", "»Ja«, »nein«, »doch«, »so«", "**Name** Ann **Age** 40 **Town** Rome",
+        "if (a == b)", "if (a == b && c == d || e == f)", "a || b || c || d", "i++", "x ** 2", "ls -l | sort | uniq -c | head", "| a | b | c |", "---x", "",
+    ]
+    bad = ["Home | News | Sport | Contact", "Home|News|Sport|Contact", "Home > Shop > Shoes > Red", "BUY!! IT!! NOW!!", "BUY !! IT !! NOW !!", "the*** word%%% is&&& odd###", "*****", "=== * ==="]
+    rows = spark.createDataFrame([(x,) for x in clean + bad], "line string")
+    failed = {r.line for r in rows.where(quality.line_fails(F.col("line"))).collect()}
+    assert failed == set(bad)
+    pages = [(1, "\n".join(f"• {i} cups flour{i}" for i in range(40))), (2, "\n".join(f"## Part{i} guide{i}" for i in range(40)))]
+    assert all(r.kept for r in quality.quality_signals(spark.createDataFrame(pages, "doc_id long, text string")).collect())
+
+
 PII = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
