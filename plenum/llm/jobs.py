@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plenum.llm import line_dedup, mixing, packing, pii, quality, simhash, token_counts, token_files, toxicity, vector_search
+from plenum.llm import collocations, line_dedup, mixing, packing, pii, quality, simhash, token_counts, token_files, toxicity, vector_search
 from plenum.llm.tokens import tokenizer_file
 from plenum.session import scratch_path, ship_package, table_path
 
@@ -88,3 +88,8 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_by_inner_product(spark: SparkSession, folder: str) -> DataFrame:
     """For every hundredth vector, the ten others of largest inner product."""
     return vector_search.top_inner_products(read(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def bound_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to five words that hold together best, of those found 100 times or more."""
+    return collocations.collocations(read(spark, folder, "documents"), least=100, longest=5, top=2000)
