@@ -8,6 +8,7 @@ kept with a probability in proportion to its combination's weight.
 
 from __future__ import annotations
 
+from warnings import warn
 from zlib import crc32
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plenum.llm.batches import extend
-from plenum.llm.tokens import TokenLength
+from plenum.llm.tokens import Encoder
 from plenum.session import scratch_path
 
 
@@ -28,7 +29,7 @@ def vocabulary_topics(docs: DataFrame, topics: int, tokenizer: str, text: str =
     """
 
     def start():
-        length = TokenLength(tokenizer)
+        length = Encoder(tokenizer).length
 
         def work(texts):
             counts, found = [], []
@@ -61,9 +62,9 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     """`cells` with `weight`: shares of the tokens that meet all targets.
 
     `cells` has a column for each target and `tokens`; each target is (column,
-    share). Stops when no category is off by more than `tolerance` of its
-    share, or when a pass hardly brings that down any more, as targets may
-    contradict each other; the last one then holds exactly. A category without
+    share). Goes on until no category is off by more than `tolerance` of its
+    share. Targets may contradict each other; once passes bring them no closer,
+    a warning says how far off they are, and the last one holds exactly. A category without
     a target gets no weight, one without tokens stays empty.
     """
     spark = cells.sparkSession
@@ -83,7 +84,10 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
         cells = spark.read.parquet(path)
         worst = cells.agg(F.greatest(*(F.max(c) for c in off), F.lit(0.0))).first()[0]
         cells = cells.drop(*off)
-        if worst <= tolerance or worst > 0.99 * off_before:
+        if worst <= tolerance:
+            return cells
+        if worst > (1 - 1e-4) * off_before:
+            warn(f"The targets contradict each other: a category is off by {worst:.1%} of its share.", stacklevel=2)
             return cells
         off_before = worst
 
@@ -113,7 +117,9 @@ def mix(docs: DataFrame, powers: dict[str, float], share: float, tokens: str = "
     a task that runs again makes the same one. Documents without tokens are
     kept.
     """
-    marked = docs.select("*", *(category(c).alias(f"_mix_{c}") for c in powers))
+    path = scratch_path(docs.sparkSession, "counted")  # written, as the counts are read twice
+    docs.select("*", *(category(c).alias(f"_mix_{c}") for c in powers)).write.parquet(path)
+    marked = docs.sparkSession.read.parquet(path)
     names = [f"_mix_{c}" for c in powers]
     path = scratch_path(docs.sparkSession, "cells")
     marked.groupBy(*names).agg(F.sum(tokens).alias("tokens")).write.parquet(path)

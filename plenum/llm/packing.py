@@ -25,12 +25,13 @@ class Packer:
     """Places pieces one by one; `take()` hands over the sequences that are complete.
 
     `open` is the level array: for each fill level, the sequences that are
-    filled so far. When `most_open` are open, the emptiest are taken apart to
-    top up the fullest, which cuts pieces but pads nothing.
+    filled so far. A piece may also be cut to complete a sequence, which counts
+    as much as `cut_cost` in the sum of squares. So pieces are cut only while
+    many sequences wait at one level, and never more than that wait.
     """
 
-    def __init__(self, size: int, most_open: int = 4096):
-        self.size, self.most_open = size, most_open
+    def __init__(self, size: int, cut_cost: int = 16):
+        self.size, self.cut_cost = size, cut_cost
         self.open: list[list[list[Piece]]] = [[] for _ in range(size)]
         self.counts = np.zeros(size + 1, np.int64)
         self.done: list[list[Piece]] = []
@@ -42,25 +43,36 @@ class Packer:
             self._place((row, total, whole, ids[whole:]))
 
     def _place(self, piece: Piece) -> None:
-        length = len(piece[3])
+        row, total, at, ids = piece
+        length, never = len(ids), np.iinfo(np.int64).max
         # Change of the sum of squares when a sequence moves from level h to h + length.
         change = 2 * (self.counts[length:] - self.counts[: self.size + 1 - length]) + 2
         change[0] = 2 * self.counts[length] + 1  # a new sequence leaves no level
         change[-1] -= 1  # a full one enters none
         usable = self.counts[: self.size + 1 - length] > 0
         usable[0] = True
-        level = int(np.argmin(np.where(usable, change, np.iinfo(np.int64).max)))
+        change = np.where(usable, change, never)
+        level = int(np.argmin(change))
+        # The same when one at level h is completed and the rest of the piece starts a new one.
+        rests, levels = self.counts[1:length], self.counts[self.size - length + 1 : self.size]
+        cuts = np.where(levels > 0, 2 * (rests - levels) + 2 + self.cut_cost, never)
+        if length > 1 and cuts.min() < change[level]:
+            rest = int(np.argmin(cuts)) + 1
+            self._put((row, total, at, ids[: length - rest]), self.size - length + rest)
+            self._put((row, total, at + length - rest, ids[length - rest :]), 0)
+        else:
+            self._put(piece, level)
+
+    def _put(self, piece: Piece, level: int) -> None:
         sequence = self.open[level].pop() if level else []
+        self.counts[level] -= level > 0
         sequence.append(piece)
-        if level:
-            self.counts[level] -= 1
-        if level + length == self.size:
+        filled = level + len(piece[3])
+        if filled == self.size:
             self.done.append(sequence)
         else:
-            self.open[level + length].append(sequence)
-            self.counts[level + length] += 1
-            if self.counts.sum() >= self.most_open:
-                self.top_up()
+            self.open[filled].append(sequence)
+            self.counts[filled] += 1
 
     def top_up(self) -> None:
         """Completes the open sequences, fullest first, with pieces of the emptiest; one may stay open."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plenum.llm.quality import let
+from plenum.llm.quality import let, running
 from plenum.session import scratch_path
 
 # Each pattern finds the leftmost matches that don't overlap. The look-behinds
@@ -40,6 +40,7 @@ IDENTIFIER = (
 )
 
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
+MATCH = "array<struct<kind:string,start:int,end:int,value:string,contexts:array<string>>>"
 
 
 def luhn_holds(digits: Column) -> Column:
@@ -63,23 +64,55 @@ def holds(kind: str, value: Column) -> Column:
 
 
 def spans(text: Column, kind: str, pattern: str) -> Column:
-    """All matches as (kind, start, end, value), in code points, end exclusive.
+    """All matches as (kind, start, end, value, contexts), in code points, end exclusive.
 
     The text between matches is what splitting at the pattern leaves, so adding
-    up lengths gives the positions.
+    up lengths gives the positions. It also holds the contexts.
     """
     possible = text.contains({"email": "@", "phone": "+"}.get(kind, ""))
-    parts = F.arrays_zip(F.split(text, pattern).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("found"))
 
-    def step(done: Column, part: Column) -> Column:
-        begin = done["at"] + F.length(part["gap"])
-        end = begin + F.coalesce(F.length(part["value"]), F.lit(0))
-        own = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), part["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(part["value"].isNotNull(), F.array_append(done["found"], own)).otherwise(done["found"]).alias("found"))
+    def placed(gaps: Column, values: Column) -> Column:
+        lengths = F.zip_with(F.slice(gaps, F.lit(1), F.size(values)), values, lambda gap, value: F.length(gap) + F.length(value))
 
-    found = F.aggregate(parts, start, step, lambda done: done["found"])
-    return F.when(possible, found).otherwise(F.array().cast(SPAN))
+        def match(value: Column, i: Column, ends: Column) -> Column:
+            end = F.get(ends, i)
+            around = F.array(words_before(F.get(gaps, i)), word_after(F.get(gaps, i + 1)))
+            return F.struct(F.lit(kind).alias("kind"), (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"), around.alias("contexts"))
+
+        return let(running(lengths, lambda a, b: a + b), lambda ends: F.transform(values, lambda value, i: match(value, i, ends)))
+
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    some = let(values, lambda v: F.when(F.size(v) > 0, let(F.split(text, pattern), lambda gaps: placed(gaps, v))))
+    return F.coalesce(F.when(possible, some), F.array().cast(MATCH))
+
+
+def words_before(gap: Column) -> Column:
+    """The last two words in lower case, marked as such; null if there are fewer."""
+    found = F.reverse(F.regexp_extract(F.reverse(gap), r"^\s*+(\S++\s++\S++)", 1))
+    return F.when(found != "", F.concat(F.lit("< "), F.regexp_replace(F.lower(found), r"\s+", " ")))
+
+
+def word_after(gap: Column) -> Column:
+    """The first word in lower case, marked as such; null if there is none."""
+    found = F.regexp_extract(gap, r"^\s*+(\S++)", 1)
+    return F.when(found != "", F.concat(F.lit("> "), F.lower(found)))
+
+
+def masked(text: Column, found: Column) -> Column:
+    """`text` with bars in place of the spans `found`, which may overlap."""
+
+    def covered(ordered: Column) -> Column:
+        ends = F.array_prepend(running(F.transform(ordered, lambda s: s["end"]), F.greatest), F.lit(0))
+        return let(ends, lambda ends: let(F.split(text, ""), lambda letters: pieces(ordered, ends, letters)))
+
+    def pieces(ordered: Column, ends: Column, letters: Column) -> Column:
+        between = lambda begin, end: F.array_join(F.slice(letters, begin + 1, F.greatest(end - begin, F.lit(0))), "")
+        bars = lambda s, begin: F.repeat(F.lit("|"), F.greatest(s["end"] - F.greatest(s["start"], begin), F.lit(0)))
+        each = F.transform(ordered, lambda s, i: F.concat(between(F.get(ends, i), s["start"]), bars(s, F.get(ends, i))))
+        return F.concat(F.array_join(each, ""), between(F.element_at(ends, -1), F.size(letters)))
+
+    by_start = F.array_sort(F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    return F.when(F.size(found) > 0, let(by_start, covered)).otherwise(text)
 
 
 def valid_spans(text: Column, kind: str) -> Column:
@@ -87,29 +120,24 @@ def valid_spans(text: Column, kind: str) -> Column:
     return F.filter(spans(text, kind, PATTERNS[kind]), lambda s: holds(kind, s["value"]))
 
 
-def contexts(text: Column, span: Column) -> Column:
-    """The two words before a span and, apart, the word after it, in lower case; null where there is none."""
-    before = F.lower(F.regexp_extract(F.substring(text, F.greatest(span["start"] - 39, F.lit(1)), F.least(span["start"], F.lit(40))), r"(\S+\s+\S+)\s*$", 1))
-    after = F.lower(F.regexp_extract(F.substring(text, span["end"] + 1, F.lit(40)), r"^\s*(\S+)", 1))
-    return F.array(F.when(before != "", F.concat(F.lit("< "), F.regexp_replace(before, r"\s+", " "))), F.when(after != "", F.concat(F.lit("> "), after)))
-
-
-def discover(seen: DataFrame, rounds: int, fewest: int, surest: float) -> DataFrame:
+def discover(seen: DataFrame, fewest: int, surest: float) -> DataFrame:
     """(value, kind) of unknown identifiers that trusted contexts point to.
 
     `seen` has (value, kind, context), kind null for unknown identifiers. A
     context is trusted for a kind with the share of its different identifiers
     that are known to be of the kind, if these are at least `fewest`. An
     identifier is accepted when its contexts together reach `surest`, taking
-    them as independent. Accepted ones count as known in the next round.
+    them as independent. Accepted ones count as known in the next round, until
+    a round accepts no more.
     """
     spark = seen.sparkSession
     edges = seen.where("context is not null").distinct()
     sizes = edges.groupBy("context").agg(F.count_distinct("value").alias("all"))
     known = edges.where("kind is not null").select("value", "kind").distinct()
     unknown = edges.where("kind is null").select("value", "context")
-    accepted = known.limit(0)
-    for _ in range(rounds):
+    accepted, before = known.limit(0), -1
+    while (size := accepted.count()) > before:
+        before = size
         named = edges.select("value", "context").join(accepted, "value").union(edges.where("kind is not null").select("value", "context", "kind"))
         trust = (
             named.groupBy("context", "kind").agg(F.count_distinct("value").alias("hits")).where(F.col("hits") >= fewest)
@@ -124,36 +152,31 @@ def discover(seen: DataFrame, rounds: int, fewest: int, surest: float) -> DataFr
 
 
 def find_personal_data(
-    docs: DataFrame, rounds: int = 3, fewest: int = 3, surest: float = 0.8, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, fewest: int = 3, surest: float = 0.8, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """(doc_id, base, more) for each row: the spans of the fixed patterns, and
     those of other identifiers found by their contexts, as arrays of (kind,
     start, end, value) ordered by start within each kind.
 
     Positions are code points, ends exclusive. A null or empty text has no
-    spans. Repeated rows each get the same spans.
+    spans; a very long one takes time in proportion to its length. Repeated rows
+    each get the same spans.
     """
     spark = docs.sparkSession
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(doc_id).alias("doc_id"), body.alias("body"), F.xxhash64(body).alias("text_key"))
     checked = [valid_spans(F.col("body"), kind) for kind in PATTERNS]
-    around = lambda found: F.transform(found, lambda s: F.struct(*(s[c].alias(c) for c in ("kind", "start", "end", "value")), contexts(F.col("body"), s).alias("contexts")))
-
-    def apart(base: Column) -> Column:
-        """The valid spans, and the other identifiers in the text between them."""
-        width = lambda s: s["end"] - s["start"]
-        rest = F.aggregate(base, F.col("body"), lambda t, s: F.overlay(t, F.repeat(F.lit("|"), width(s)), s["start"] + 1, width(s)))
-        return F.struct(around(base).alias("base"), around(let(rest, lambda t: spans(t, "other", IDENTIFIER))).alias("other"))
+    apart = lambda base: F.struct(base.alias("base"), let(masked(F.col("body"), base), lambda rest: spans(rest, "other", IDENTIFIER)).alias("other"))
 
     path = scratch_path(spark, "spans")
-    nothing = around(F.array().cast(SPAN))
+    nothing = F.array().cast(MATCH)
     found = F.when(F.col("body").rlike("[0-9@]"), let(F.concat(*checked), apart)).otherwise(F.struct(nothing.alias("base"), nothing.alias("other")))
     rows.select("doc_id", "text_key", found.alias("spans")).select("doc_id", "text_key", "spans.*").write.parquet(path)
     found = spark.read.parquet(path)
 
     each = found.select(F.explode(F.concat("base", "other")).alias("s")).select("s.*")
     seen = each.select("value", F.when(F.col("kind") != "other", F.col("kind")).alias("kind"), F.explode("contexts").alias("context"))
-    named = discover(seen, rounds, fewest, surest)
+    named = discover(seen, fewest, surest)
     extra = (
         found.dropDuplicates(["doc_id", "text_key"]).select("doc_id", "text_key", F.explode("other").alias("s"))
         .select("doc_id", "text_key", "s.start", "s.end", "s.value").join(named, "value")

@@ -21,8 +21,8 @@ REPEATED_MARKS = r"(?<=[^\s!?*#$%&=_~^+-])([!?*#$%&=_~^+-])\1+(?!\S)|(?<!\S)(?:!
 # What opens emphasis, as in "**word**", whose end looks like decoration.
 EMPHASIS = r"(?<!\S)(?:\*\*|__|~~)(?=[^\s*_~])"
 
-# A line of nothing but marks, one of them three times or more in a row.
-RULE = r"^[^\p{L}\p{N}]*?([!?*#%&=_~^+-])\1\1[^\p{L}\p{N}]*+$"
+# A mark three times in a row, which makes a line without letters or digits decoration.
+RULE = r"([!?*#%&=_~^+-])\1\1"
 
 # Signs of program code, in which "|" and ">" are operators, and rows of a table.
 CODE = r"[(){}\[\];=$\\]|\s--?[A-Za-z]|^\s*+\|.*\|\s*$"
@@ -53,7 +53,7 @@ def line_fails(line: Column) -> Column:
     n_words = F.size(F.split(line, r"[\x20\x09-\x0D]+"))
     count = lambda pattern: F.regexp_count(line, F.lit(pattern))
     dense = lambda marks, opening: count(marks) - count(opening) >= F.greatest(F.lit(3), n_words / 4)
-    decoration = line.rlike(r"([!?*#$%&=_~^+-])\1") & (dense(REPEATED_MARKS, EMPHASIS) | line.rlike(RULE))
+    decoration = line.rlike(r"([!?*#$%&=_~^+-])\1") & (dense(REPEATED_MARKS, EMPHASIS) | (line.rlike(RULE) & ~line.rlike(r"[\p{L}\p{N}]")))
     menu = line.rlike("[|>»•·]") & dense(MENU_MARKS, "«") & ~line.rlike(CODE)
     return decoration | menu | (line.rlike(BOILERPLATE) & (n_words <= 20))
 
@@ -96,6 +96,25 @@ def neighbours(values: Column, use) -> Column:
     return F.zip_with(F.slice(values, 1, F.size(values) - 1), F.slice(values, 2, F.size(values) - 1), use)
 
 
+def running(values: Column, merge, start: int = 0, block: int = 512) -> Column:
+    """`merge` of each whole number and all before it, as in running sums.
+
+    Works in blocks, as every step copies the results so far.
+    """
+    kind = "array<int>"
+
+    def along(values: Column) -> Column:
+        step = lambda done, x: F.struct(merge(done["last"], x).alias("last"), F.array_append(done["all"], merge(done["last"], x)).alias("all"))
+        return F.aggregate(values, F.struct(F.lit(start).alias("last"), F.array().cast(kind).alias("all")), step, lambda done: done["all"])
+
+    def joined(blocks: Column) -> Column:
+        before = F.array_prepend(along(F.transform(blocks, lambda b: F.element_at(b, -1))), F.lit(start))
+        return F.flatten(F.zip_with(blocks, F.slice(before, F.lit(1), F.size(blocks)), lambda b, past: F.transform(b, lambda x: merge(past, x))))
+
+    cut = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / block).cast("int")), lambda i: along(F.slice(values, i * block + 1, F.lit(block))))
+    return F.when(F.size(values) <= block, along(values)).otherwise(let(cut, joined))
+
+
 def let(value: Column, use) -> Column:
     """`use(value)` with the value worked out once."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
@@ -109,8 +128,8 @@ def quality_signals(docs: DataFrame, most_lost: float = 0.5, text: str = "text")
     `n_repeat_words`, words in three-word windows found twice or more;
     `base_failed`, under 50 words or over half of them repeated so. A document
     is kept unless it fails these or cleaning takes more than `most_lost` of its
-    word characters. A null or empty text has no words and fails. Rows are judged one by one,
-    repeated ones alike; columns of `docs` named like the signals are replaced.
+    word characters. A null or empty text has no words and fails; a very long one
+    takes time in proportion to its length. Rows are judged one by one, repeated ones alike; columns of `docs` named like the signals are replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     letters = lambda value: F.length(F.regexp_replace(value, r"[\x20\x09-\x0D]+", "")).cast("long")

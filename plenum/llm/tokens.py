@@ -1,7 +1,7 @@
 """Token ids of whole texts under a public byte-level BPE tokenizer file.
 
 The file is one of the `tokenizers` library (.json), which gives the ids. Words
-come back again and again, so each is encoded once and then looked up.
+come back again and again, so each is encoded once and then looked up for as long as it is in use.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -45,76 +46,67 @@ def read_vocabulary(path: str) -> tuple[dict[bytes, int], dict[str, int]]:
 CHUNK = re.compile(r"[^\S\x1C-\x1F]*(?:[^\W\d_]+(?=[\s,.;:])|[\S\x1C-\x1F]+)|[^\S\x1C-\x1F]+")
 
 
-@cache
-def word_ids(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """A tokenizer and the ids of words it has met; a Python worker keeps both from task to task."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core
-    return Tokenizer.from_file(path), {}
+class WordIds:
+    """Ids of words under a tokenizer, as bytes; those of words met lately are looked up.
 
-
-class Encoder:
-    """Ids of texts as little-endian unsigned 32-bit integers.
-
-    Equals `Tokenizer.encode(text, add_special_tokens=False)`: added tokens
-    written out in a text become their own ids. None counts as empty. Between
-    texts, at most `most` words of up to `longest` characters are remembered.
+    Two tables of up to `most` words of up to `longest` characters are held.
+    When the first is full, it takes the place of the second, from which words
+    still in use come back.
     """
 
-    def __init__(self, path: str, most: int = 1 << 20, longest: int = 40):
-        self.core, self.known = word_ids(path)
-        self.most, self.longest = most, longest
-
-    def encode(self, text: str | None) -> np.ndarray:
+    def __init__(self, path: str, most: int = 1 << 18, longest: int = 40):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core
+        self.core, self.most, self.longest = Tokenizer.from_file(path), most, longest
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        plain = {t.content: i for i, t in self.core.get_added_tokens_decoder().items() if not (t.lstrip or t.rstrip or t.single_word)}
+        self.mark, self.mark_id = next(iter(plain.items()), (None, None))
+
+    def _ids(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Encodes many words in one text, with an added token between them, as no token reaches over it."""
+        apart = [w for w in words if self.mark is None or self.mark in w]
+        for word, found in zip(apart, self.core.encode_batch_fast(apart, add_special_tokens=False)):
+            yield word, np.array(found.ids, ID).tobytes()
+        joined = [w for w in words if self.mark is not None and self.mark not in w]
+        groups = [joined[i : i + 500] for i in range(0, len(joined), 500)]
+        for group, found in zip(groups, self.core.encode_batch_fast([self.mark.join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, ID)
+            ends, packed = ID.itemsize * np.flatnonzero(ids == self.mark_id), ids.tobytes()
+            yield from zip(group, map(packed.__getitem__, map(slice, [0, *(ends + ID.itemsize).tolist()], [*ends.tolist(), len(packed)])))
+
+    def __call__(self, text: str | None) -> list[bytes]:
+        """The ids of the text, cut into words."""
         words = CHUNK.findall(text or "")
-        if new := list(set(words).difference(self.known)):
-            found = self.core.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((word, np.array(e.ids, ID).tobytes()) for word, e in zip(new, found))
-        ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), ID)
+        new = set(words).difference(self.recent)
+        if back := [w for w in new if w in self.older]:
+            self.recent.update((w, self.older[w]) for w in back)
+            new.difference_update(back)
+        self.recent.update(self._ids(list(new)))
+        found = list(map(self.recent.__getitem__, words))
         for word in new:
             if len(word) > self.longest:
-                del self.known[word]
-        if len(self.known) > self.most:
-            self.known.clear()
-        return ids
+                del self.recent[word]
+        if len(self.recent) > self.most:
+            self.older, self.recent = self.recent, {}
+        return found
 
 
-# A space after white space that no word follows; only there may a token reach over the bound before a space.
-LOOSE_SPACE = re.compile(r"\s\x20(?:\s|$)")
+word_ids = cache(WordIds)  # a Python worker keeps one from task to task
 
 
-@cache
-def word_lengths(path: str) -> tuple[Tokenizer, dict[str, int]]:
-    """A tokenizer and the token counts of words it has met; a Python worker keeps both from task to task."""
-    return word_ids(path)[0], {}
+class Encoder:
+    """Ids of texts as little-endian unsigned 32-bit integers.
 
+    Equals `Tokenizer.encode(text, add_special_tokens=False)`: added tokens
+    written out in a text become their own ids. None counts as empty.
+    """
 
-class TokenLength:
-    """Number of tokens of whole texts, equal to the number of ids that `Encoder` gives.
+    def __init__(self, path: str):
+        self.words = word_ids(path)
 
-    Most texts can be cut before each space, which is faster than by `CHUNK`.
-    Words are remembered as in `Encoder`: those cut off at a space without it,
-    and any other piece with a space put in front.
-    """
+    def encode(self, text: str | None) -> np.ndarray:
+        return np.frombuffer(b"".join(self.words(text)), ID)
 
-    def __init__(self, path: str, most: int = 1 << 20, longest: int = 40):
-        self.core, self.known = word_lengths(path)
-        self.most, self.longest = most, longest
-
-    def __call__(self, text: str | None) -> int:
-        if not text:
-            return 0
-        if LOOSE_SPACE.search(text):
-            words = [f" {w}" for w in CHUNK.findall(text)]
-        else:
-            words = text.split(" ")
-            words[0] = f" {words[0]}"
-        if new := list(set(words).difference(self.known)):
-            found = self.core.encode_batch_fast([w[1:] if w[:1] == " " else f" {w}" for w in new], add_special_tokens=False)
-            self.known.update(zip(new, map(len, found)))
-        total = sum(map(self.known.__getitem__, words))
-        for word in new:
-            if len(word) > self.longest:
-                del self.known[word]
-        if len(self.known) > self.most:
-            self.known.clear()
-        return total
+    def length(self, text: str | None) -> int:
+        """The number of ids."""
+        return sum(map(len, self.words(text))) // ID.itemsize

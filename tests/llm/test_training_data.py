@@ -50,7 +50,7 @@ def test_packed_pieces_hold_every_id_once(docs):
 
 
 def test_full_level_array_is_topped_up():
-    packer = packing.Packer(100, most_open=5)
+    packer = packing.Packer(100, cut_cost=4)
     for row in range(50):
         packer.add(row, 60, np.arange(60, dtype=ID))
         assert packer.counts.sum() < 5
