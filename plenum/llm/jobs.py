@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plenum.llm import collocations, line_dedup, mixing, packing, pii, quality, simhash, token_counts, token_files, toxicity, vector_search
+from plenum.llm import collocations, line_dedup, mixing, packing, pii, quality, simhash, token_counts, token_files, toxicity, vector_groups, vector_search
 from plenum.llm.tokens import tokenizer_file
 from plenum.session import scratch_path, ship_package, table_path
 
@@ -93,3 +93,8 @@ def nearest_by_inner_product(spark: SparkSession, folder: str) -> DataFrame:
 def bound_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """Each language's 2,000 phrases of two to five words that hold together best, of those found 100 times or more."""
     return collocations.collocations(read(spark, folder, "documents"), least=100, longest=5, top=2000)
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: how many others point almost the same way, and the group that such links make up."""
+    return vector_groups.near_vectors(read(spark, folder, "embeddings"), least=0.95)

@@ -67,10 +67,10 @@ def drop_common_lines(
     and with `n_lines` (before) and `n_dropped`.
 
     Lines are compared without white space at their ends and without A-Z case.
-    With `keep_first`, the document of smallest id keeps its copies. Blank
-    lines always stay. A null or empty text is one blank line and comes back
-    empty. Each row counts as one document, also where rows or ids repeat;
-    rows of a null id are treated like any other. The documents go into the
+    With `keep_first`, the document of smallest id keeps its copies; rows without
+    an id come last. Blank lines always stay. A null or empty text is one blank
+    line and comes back empty; one of any length is split into all its lines.
+    Each row counts as one document, also where rows or ids repeat. The documents go into the
     runs in `batches` parts, all before the first line is dropped.
     """
     spark = docs.sparkSession
@@ -79,19 +79,25 @@ def drop_common_lines(
     def start_keys():
         return lambda texts: ([list({k for k in line_keys(t) if k}) for t in texts],)
 
-    rows = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("body"))
+    numbered = f"{folder}/documents"  # written, as row numbers may differ when worked out again
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(numbered)
+    docs = spark.read.parquet(numbered)
+    doc = F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), F.col("_row").alias("row"))
+    rows = docs.select(doc.alias("doc"), F.col(text).alias("body"))
     found = extend(rows, ["body"], {"keys": "array<binary>"}, start_keys, drop=("body",))
-    part = F.pmod(F.xxhash64("doc"), F.lit(batches)).alias("part")
+    part = F.pmod(F.xxhash64("doc.row"), F.lit(batches)).alias("part")
     found.select("doc", part, F.explode("keys").alias("key")).write.partitionBy("part").parquet(f"{folder}/lines")
     lines = spark.read.schema("doc {}, key binary, part int".format(rows.schema["doc"].dataType.simpleString())).parquet(f"{folder}/lines")
 
     runs = LineRuns(spark, f"{folder}/runs")
     for i in range(batches):
         runs.add(lines.where(F.col("part") == i))
-    hits = lines.join(runs.common(min_docs), "key")
+    common = runs.common(min_docs)
+    common.write.parquet(f"{folder}/common")  # read back, Spark can split the lines of a very common key over tasks
+    hits = lines.join(spark.read.schema(common.schema).parquet(f"{folder}/common"), "key")
     if keep_first:
-        hits = hits.where(~F.col("doc").eqNullSafe(F.col("first_doc")))
-    gone = hits.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("key").alias("_gone"))
+        hits = hits.where("doc.row != first_doc.row")
+    gone = hits.groupBy(F.col("doc.row").alias("_row")).agg(F.collect_set("key").alias("_gone"))
 
     def start_drop():
         def work(texts, dropped):
@@ -109,6 +115,6 @@ def drop_common_lines(
 
         return work
 
-    joined = docs.join(gone, docs[doc_id].eqNullSafe(gone["_doc"]), "left").drop(gone["_doc"])
+    joined = docs.join(gone, "_row", "left").drop("_row")
     new = {text: "string", "n_lines": "long", "n_dropped": "long"}
     return extend(joined, [text, "_gone"], new, start_drop, drop=("_gone",))

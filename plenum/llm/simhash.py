@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plenum.llm.batches import extend
-from plenum.operators.density import connected_components
+from plenum.operators.components import linked_groups
 from plenum.session import scratch_path
 
 ONES = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -175,9 +175,7 @@ def near_duplicates(docs: DataFrame, words: int, radius: int, doc_id: str = "doc
     extend(rows, ["text"], {"print": "long"}, lambda: lambda texts: ([fingerprint(t, words) for t in texts],), drop=("text",)).write.parquet(path)
     marked = spark.read.schema(f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, print long").parquet(path)
     firsts = marked.groupBy("print").agg(F.min("doc_id").alias("first"))
-    links = close_links(firsts.select("print"), radius).checkpoint()
-    ends = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
-    classes = connected_components(ends, links, [])
+    classes = linked_groups(close_links(firsts.select("print"), radius))
     rooted = firsts.join(classes.withColumnRenamed("id", "print"), "print", "left").select(
         "print", "first", F.coalesce("component", "print").alias("root")
     )

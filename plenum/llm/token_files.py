@@ -14,6 +14,7 @@ footer's size (8 bytes, little-endian), b"TOKPLANE".
 from __future__ import annotations
 
 import json
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -95,21 +96,23 @@ def read_planes(file: pa.NativeFile) -> Iterator[np.ndarray]:
 
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path in it."""
+    """The file system of a path or URI, and the path in it. Hadoop's names of S3 count as `s3`."""
+    uri = re.sub("^s3[an]:", "s3:", uri)
     scheme, _, path = uri.rpartition("file:")
     return fs.FileSystem.from_uri(f"file:///{path.lstrip('/')}" if not scheme and path.startswith("/") else uri)
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer: str, end_id: int, block: int = 1 << 17, file_ids: int = 1 << 28, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, folder: str, tokenizer: str, end_id: int, block: int = 1 << 17, file_ids: int = 1 << 28, file_docs: int = 1 << 20, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Writes each text's ids, and `end_id` after them, in ascending order of
     doc_id, and returns the list of files: (part, file, path, tokens, doc_ids).
 
     `folder` is a store that all executors reach. Texts are dealt out by ranges
     of doc_id. A task writes under new names, and only files of tasks that
-    ended well are listed, so a lost executor leaves nothing that counts. A
-    null or empty text is `end_id` alone. Null ids come first; rows of equal id
+    ended well are listed, so a lost executor leaves nothing that counts. A file
+    ends after `file_ids` ids or `file_docs` documents; a text of any length is
+    in one file. A null or empty text is `end_id` alone. Null ids come first; rows of equal id
     stand in no set order.
     """
     spark = docs.sparkSession
@@ -135,7 +138,7 @@ def write_token_files(
                     writer = PlaneWriter(store.open_output_stream(f"{base}/{name}"), block)
                 writer.add(np.concatenate([encoder.encode(body.as_py()), end]))
                 ids.append(key)
-                if writer.total >= file_ids:
+                if writer.total >= file_ids or len(ids) >= file_docs:
                     yield listed()
                     writer, number = None, number + 1
         if writer is not None:

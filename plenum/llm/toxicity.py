@@ -119,4 +119,5 @@ def sample_examples(docs: DataFrame, labels: DataFrame, usable: Column, most: in
         .orderBy(F.xxhash64("_id"), "_id")
         .limit(most)
     )
-    return docs.join(F.broadcast(picked), docs[doc_id] == F.col("_id")).select(F.col(text).alias("text"), "label")
+    texts = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("text"))
+    return texts.join(F.broadcast(picked), "_id").select("text", "label")
