@@ -1,6 +1,6 @@
-"""Regression with ARMA(1, 1) errors per series and fold, fitted by the
+"""Regression with ARIMA(p, d, q) errors per series and fold, fitted by the
 two-stage regressions of Hannan and Rissanen instead of a sequential
-likelihood filter.
+likelihood filter. With d = 1, target and features are differenced first.
 
 Every stage is a grouped sum of products (one small row per series and
 fold) followed by a tiny least-squares solve per group:
@@ -8,19 +8,20 @@ fold) followed by a tiny least-squares solve per group:
 1. regress the target on a constant and the features;
 2. fit a long autoregression to the residuals and take its errors as the
    innovations;
-3. regress each residual on the previous residual and previous innovation,
-   giving the AR and MA coefficients.
+3. regress each residual on the p residuals and q innovations before it, giving
+   the AR and MA coefficients.
 
 Forecasts over a test stretch use the test features and, for the errors, the
-last training residual and innovation decayed by the AR coefficient, so they
-never read the test rows' target.
+last training residuals and innovations carried forward, so they never read the
+test rows' target. The error h steps ahead comes from the h-th power of one small
+matrix, so each row is forecast on its own, however long the stretch is.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,25 +75,39 @@ def fit(
     features: list[str],
     target: str,
     pos: str = "position",
+    order: tuple[int, int, int] = (1, 0, 1),
     long_ar: int = 5,
     block_rows: int = 1 << 17,
 ) -> tuple[DataFrame, DataFrame]:
-    """Coefficients per group (long form: keys..., term, coefficient) and the
-    last training residual and innovation per group, for forecasting."""
+    """Coefficients per group (long form: keys..., term, coefficient) and what
+    forecasts start from: the last position, target and features of each group,
+    and its last residuals and innovations, newest first.
+
+    `order` is (p, d, q) with d 0 or 1; there is a constant only without differences.
+    """
+    p, d, q = order
+    if d not in (0, 1) or min(p, q) < 0 or max(p, q) > long_ar:
+        raise ValueError(f"orders go up to ({long_ar}, 1, {long_ar}), not {order}")
+    levels = train.fillna(0.0, features).select(*keys, pos, target, *features)
+    end = levels.groupBy(*keys).agg(F.max(F.struct(F.col(pos).alias("last_pos"), F.col(target).alias("last_y"), F.array(*features).alias("last_x"))).alias("_end"))
+
+    def steps(rows: DataFrame, w: Window) -> DataFrame:
+        return rows.withColumns({c: F.col(c) - F.lag(c, 1).over(w) for c in [target, *features]})
+
+    data = framed(levels, keys, pos, 1, 0, steps, block_rows) if d else levels
     # Columns constant or empty within a group are left out of its regression.
-    spread = train.groupBy(*keys).agg(*[(F.min(c) < F.max(c)).alias(f"_v_{c}") for c in features])
-    data = train.fillna(0.0, features).join(spread, keys).withColumn("_one", F.lit(1.0))
-    regs = ["_one", *features]
-    usable = {c: f"_v_{c}" for c in features}
-    beta = least_squares(data, keys, regs, target, usable)
+    spread = data.groupBy(*keys).agg(*[(F.min(c) < F.max(c)).alias(f"_v_{c}") for c in features])
+    data = data.join(spread, keys).withColumn("_one", F.lit(1.0))
+    constant = [] if d else ["_one"]
+    beta = least_squares(data, keys, [*constant, *features], target, {c: f"_v_{c}" for c in features})
     with_b = data.join(beta, keys)
-    fitted = F.col("b__one")
+    fitted = F.lit(0.0) if d else F.col("b__one")
     for c in features:
         fitted = fitted + F.coalesce(F.col(f"b_{c}"), F.lit(0.0)) * F.col(c)
     resid = with_b.select(*keys, pos, (F.col(target) - fitted).alias("_e"))
 
-    def lags(d, w):
-        return d.select("*", *[F.lag("_e", i).over(w).alias(f"_e{i}") for i in range(1, long_ar + 1)])
+    def lags(rows: DataFrame, w: Window) -> DataFrame:
+        return rows.select("*", *[F.lag("_e", i).over(w).alias(f"_e{i}") for i in range(1, long_ar + 1)])
 
     lagged = framed(resid, keys, pos, long_ar + 1, 0, lags, block_rows)
     ar = least_squares(lagged, keys, [f"_e{i}" for i in range(1, long_ar + 1)], "_e")
@@ -100,37 +115,80 @@ def fit(
     for i in range(1, long_ar + 1):
         pred = pred + F.coalesce(F.col(f"b__e{i}"), F.lit(0.0)) * F.coalesce(F.col(f"_e{i}"), F.lit(0.0))
     innov = lagged.join(ar, keys, "left").select(*keys, pos, "_e", (F.col("_e") - pred).alias("_a"))
+    before = {f"_{c}_{i}": (f"_{c}", i) for c, n in (("e", p), ("a", q)) for i in range(1, n + 1)}
 
-    def prev(d, w):
-        return d.select("*", F.lag("_e", 1).over(w).alias("_e_1"), F.lag("_a", 1).over(w).alias("_a_1"))
+    def prev(rows: DataFrame, w: Window) -> DataFrame:
+        return rows.select("*", *[F.lag(c, i).over(w).alias(name) for name, (c, i) in before.items()])
 
-    arma = least_squares(framed(innov, keys, pos, 1, 0, prev, block_rows), keys, ["_e_1", "_a_1"], "_e")
-    last = innov.groupBy(*keys).agg(F.max_by(F.struct("_e", "_a"), pos).alias("_last")).select(
-        *keys, F.col("_last._e").alias("last_e"), F.col("_last._a").alias("last_a"),
-    )
-    terms = [F.struct(F.lit("const").alias("term"), F.col("b__one").alias("coefficient"))]
+    shifted = framed(innov, keys, pos, max(p, q, 1), 0, prev, block_rows)
+    newest = lambda c, n: F.array(*[F.col(f"_{c}"), *(F.col(f"_{c}_{i}") for i in range(1, n))][:n]).cast("array<double>").alias(f"last_{c}")
+    last = shifted.groupBy(*keys).agg(F.max_by(F.struct(newest("e", p), newest("a", q)), pos).alias("_last"))
+    last = end.join(last, keys, "left").select(*keys, "_end.*", "_last.*")
+    terms = [F.struct(F.lit("const").alias("term"), F.col("b__one").alias("coefficient"))] if constant else []
     terms += [F.struct(F.lit(c).alias("term"), F.col(f"b_{c}").alias("coefficient")) for c in features]
-    terms += [
-        F.struct(F.lit("ar_1").alias("term"), F.col("b__e_1").alias("coefficient")),
-        F.struct(F.lit("ma_1").alias("term"), F.col("b__a_1").alias("coefficient")),
-    ]
-    coefs = beta.join(arma, keys, "left").select(*keys, F.inline(F.array(*terms)))
-    return coefs, last
+    coefs = beta
+    if before:
+        coefs = beta.join(least_squares(shifted, keys, list(before), "_e"), keys, "left")
+        names = {"_e": "ar", "_a": "ma"}
+        terms += [F.struct(F.lit(f"{names[c]}_{i}").alias("term"), F.col(f"b_{name}").alias("coefficient")) for name, (c, i) in before.items()]
+    return coefs.select(*keys, F.inline(F.array(*terms))), last
+
+
+def error_forecasts(ar: list[float], ma: list[float], errors: list[float], innovations: list[float], ahead: np.ndarray, d: int) -> np.ndarray:
+    """The expected error `ahead` steps after the last one; with d = 1, the sum of those up to there.
+
+    Coefficients that would let errors grow without end are shrunk until they fade.
+    """
+    p, q = len(ar), len(ma)
+    companion = np.eye(p, k=-1)
+    companion[:1] = ar
+    largest = max(np.abs(np.linalg.eigvals(companion)), default=0)
+    if largest >= 1:
+        ar = [a * (0.999 / largest) ** i for i, a in enumerate(ar, 1)]
+    # The state is the wanted error or sum, the last p errors and the last q innovations.
+    step = np.zeros((1 + p + q, 1 + p + q))
+    following = np.array([0.0, *ar, *ma])
+    step[0] = following
+    step[0, 0] = d
+    if p:
+        step[1] = following
+        step[2 : 1 + p, 1:p] = np.eye(p - 1)
+    if q:
+        step[2 + p :, 1 + p : p + q] = np.eye(q - 1)
+    states, left = np.tile([0.0, *errors, *innovations], (len(ahead), 1)), ahead.copy()
+    while (left > 0).any():  # one matrix power for each binary digit
+        odd = left % 2 == 1
+        states[odd] = states[odd] @ step.T
+        step, left = step @ step, left // 2
+    return states[:, 0]
 
 
 def forecast(test: DataFrame, coefs: DataFrame, last: DataFrame, keys: list[str], features: list[str],
-             pos: str = "position", last_pos: str = "_last_pos") -> DataFrame:
-    """Level forecasts of the test rows: the regression on their features plus
-    the error forecast phi^(h-1) (phi e_T + theta a_T), h steps after the last
-    training row."""
-    wide = coefs.groupBy(*keys).pivot("term", ["const", *features, "ar_1", "ma_1"]).agg(F.first("coefficient"))
-    wide = wide.select(*keys, *[F.col(c).alias(f"_c_{c}") for c in ["const", *features, "ar_1", "ma_1"]])
-    t = test.join(wide, keys).join(last, keys, "left")
-    reg = F.coalesce(F.col("_c_const"), F.lit(0.0))
-    for c in features:
-        reg = reg + F.coalesce(F.col(f"_c_{c}"), F.lit(0.0)) * F.coalesce(c, F.lit(0.0))
-    phi = F.coalesce(F.col("_c_ar_1"), F.lit(0.0))
-    theta = F.coalesce(F.col("_c_ma_1"), F.lit(0.0))
-    h = F.col(pos) - F.col(last_pos)
-    err = F.pow(phi, h - 1) * (phi * F.coalesce(F.col("last_e"), F.lit(0.0)) + theta * F.coalesce(F.col("last_a"), F.lit(0.0)))
-    return t.withColumn("predicted", reg + err)
+             pos: str = "position", order: tuple[int, int, int] = (1, 0, 1)) -> DataFrame:
+    """`test` with `predicted`, the level of the target that features and errors
+    lead to. A group whose training rows have no target gets null."""
+    p, d, q = order
+    lags = [f"ar_{i}" for i in range(1, p + 1)] + [f"ma_{i}" for i in range(1, q + 1)]
+    wide = coefs.groupBy(*keys).pivot("term", ["const", *features, *lags]).agg(F.first("coefficient"))
+    known = lambda c: F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+    wide = wide.select(*keys, F.col("const").alias("_const"), F.array(*map(known, features)).alias("_beta"), F.array(*map(known, lags)).alias("_lags"))
+    rows = test.join(last, keys, "left").join(wide, keys, "left")
+    effect = F.lit(0.0)
+    for i, c in enumerate(features):
+        change = known(c) - F.coalesce(F.get("last_x", F.lit(i)), F.lit(0.0)) if d else known(c)
+        effect = effect + F.coalesce(F.get("_beta", F.lit(i)), F.lit(0.0)) * change
+    rows = rows.withColumns({"_level": (F.col("last_y") if d else F.col("_const")) + effect, "_ahead": (F.col(pos) - F.col("last_pos")).cast("long")})
+    dropped = ["last_y", "last_x", "last_pos", "_const", "_beta"]
+
+    def errors(lags: pd.Series, last_e: pd.Series, last_a: pd.Series, ahead: pd.Series) -> pd.Series:
+        out = np.zeros(len(ahead))
+        same = pd.Series([None if x is None else (tuple(x), tuple(e), tuple(a)) for x, e, a in zip(lags, last_e, last_a)], dtype=object)
+        for known, rows in same.groupby(same).indices.items():
+            x, e, a = (np.nan_to_num(np.array(v, float)) for v in known)
+            out[rows] = error_forecasts(list(x[:p]), list(x[p:]), e, a, ahead.to_numpy()[rows].astype(np.int64), d)
+        return pd.Series(out)
+
+    nothing = lambda n: F.array(*[F.lit(0.0)] * n).cast("array<double>")
+    given = [F.coalesce("_lags", nothing(p + q)), F.coalesce("last_e", nothing(p)), F.coalesce("last_a", nothing(q)), F.coalesce("_ahead", F.lit(0))]
+    error = F.pandas_udf(errors, "double")(*given)
+    return rows.withColumn("predicted", F.col("_level") + error).drop(*dropped, "_lags", "last_e", "last_a", "_level", "_ahead")

@@ -413,12 +413,9 @@ def unit_series_export(spark: SparkSession, root: str, target: str | None = None
     return text.read_units(spark, target)
 
 
-def landed_text_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Merge readings that landed as headed .csv files in `folder` into the
-    current-readings table at `target`, and return that table."""
-    from plenum.sources import text
-    from plenum.sources.readings import clean_readings, read_current, upsert_into
+def landed_text_ingest(spark: SparkSession, folder: str, target: str | None = None, ts_format: str | None = None) -> DataFrame:
+    """Merge readings that landed as headed .csv files in `folder` into the current readings at `target`, and
+    return these. A later run reads new and changed files only; `ts_format` says how times are written."""
+    from plenum.sources.text import ingest_new_files
 
-    target = target or scratch_path(spark, "current-readings")
-    upsert_into(spark, clean_readings(text.read_landed_text(spark, folder)), target)
-    return read_current(spark, target)
+    return ingest_new_files(spark, folder, target or scratch_path(spark, "current-readings"), ts_format)

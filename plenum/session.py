@@ -31,6 +31,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table or model was written to `path` to its end."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 

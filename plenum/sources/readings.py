@@ -109,8 +109,8 @@ def current_readings(
     return latest_per_key(raw, columns or READING_COLUMNS)
 
 
-def upsert_into(spark: SparkSession, batch: DataFrame, target: str) -> None:
-    """Merge `batch` into the table at `target`, keyed by (unit_id, ts).
+def upsert_into(spark: SparkSession, batch: DataFrame, target: str, columns: list[str] = READING_COLUMNS) -> None:
+    """Merge `batch` into the table of `columns` at `target`, keyed by (unit_id, ts).
 
     The table is partitioned by the day of `ts`. Only the days the batch
     touches are read, merged and replaced (dynamic partition overwrite); the
@@ -121,7 +121,7 @@ def upsert_into(spark: SparkSession, batch: DataFrame, target: str) -> None:
     from plenum.session import work_dir
 
     work_dir(spark)
-    batch = batch.select(*READING_COLUMNS).withColumn("day", F.to_date("ts"))
+    batch = batch.select(*columns).withColumn("day", F.to_date("ts"))
     days = [r.day for r in batch.select("day").distinct().collect()]
     if not days:
         return
@@ -130,10 +130,10 @@ def upsert_into(spark: SparkSession, batch: DataFrame, target: str) -> None:
         old = (
             spark.read.parquet(target)
             .where(F.col("day").isin(days))
-            .select(*READING_COLUMNS, "day")
+            .select(*columns, "day")
         )
         merged_input = old.unionByName(batch)
-    merged = latest_per_key(merged_input.drop("day"), READING_COLUMNS)
+    merged = latest_per_key(merged_input.drop("day"), columns)
     merged = merged.withColumn("day", F.to_date("ts")).checkpoint(eager=True)
     (
         merged.sortWithinPartitions("day")

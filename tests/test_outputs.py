@@ -40,5 +40,5 @@ def test_regression_survives_an_empty_sensor_and_finds_planted_weights(spark):
     coefs, last = arimax.fit(train.where("position < 60"), ["unit_id"], ["a", "dead"], "y")
     found = {r.term: r.coefficient for r in coefs.collect()}
     assert found["const"] == pytest.approx(2) and found["a"] == pytest.approx(3) and found["dead"] is None
-    test = arimax.forecast(train.where("position >= 60"), coefs, last.withColumn("_last_pos", F.lit(59)), ["unit_id"], ["a", "dead"])
+    test = arimax.forecast(train.where("position >= 60"), coefs, last, ["unit_id"], ["a", "dead"])
     assert all(r.predicted == pytest.approx(r.y) for r in test.collect())
