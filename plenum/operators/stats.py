@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plenum.session import work_dir
+from plenum.session import scratch_path, work_dir
 
 
 def to_long(df: DataFrame, keys: list[str], columns: list[str], name="column_name", value="value") -> DataFrame:
@@ -132,8 +132,9 @@ def exact_median(
     value: str = "value",
     max_distinct: int = 200_000,
     grid: int = 256,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Per group the exact median: the mean of the two middle values.
+    """Per group the exact median: the mean of the two middle values. A row counts `weight` times, if given.
 
     Values are first counted per distinct value. Groups with few distinct
     values are ranked directly; for larger ones, each round splits the current
@@ -142,10 +143,10 @@ def exact_median(
     ranks. The driver only sees how many groups still need another round.
     """
     if not keys:
-        whole = exact_median(long.withColumn("_all", F.lit(0)), ["_all"], value, max_distinct, grid)
+        whole = exact_median(long.withColumn("_all", F.lit(0)), ["_all"], value, max_distinct, grid, weight)
         return whole.drop("_all")
     v = F.col(value)
-    weighted = long.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_w"))
+    weighted = long.groupBy(*keys, value).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_w"))
     state = weighted.groupBy(*keys).agg(
         F.sum("_w").alias("_n"),
         F.count(F.lit(1)).alias("_m"),
@@ -242,3 +243,58 @@ def fill_from(df: DataFrame, fills: DataFrame, keys: list[str], columns: list[st
             if c != "_all"
         ]
     )
+
+
+def pair_sums(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Per group and pair of columns, each with itself too: in how many rows
+    neither is null, and over these the sums of both and of their products.
+
+    Returns (keys..., column_a, column_b, pair_rows, sum_a, sum_b, sum_ab).
+    Correlations and linear regressions follow from these sums, and the sums of
+    two parts of a table add up to those of the whole.
+    """
+    sums = []
+    for i, a in enumerate(columns):
+        for b in columns[i:]:
+            both = F.col(a).isNotNull() & F.col(b).isNotNull()
+            total = lambda value: F.coalesce(F.sum(F.when(both, value)), F.lit(0.0))
+            sums.append(
+                F.struct(
+                    F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.count(F.when(both, 1)).alias("pair_rows"),
+                    total(F.col(a)).alias("sum_a"), total(F.col(b)).alias("sum_b"), total(F.col(a) * F.col(b)).alias("sum_ab"),
+                )
+            )
+    return df.groupBy(*keys).agg(F.array(*sums).alias("_sums")).select(*keys, F.inline("_sums"))
+
+
+def fold_fits(rows: DataFrame, keys: list[str], columns: list[str], block: str = "block", folds: int = 5) -> DataFrame:
+    """What fills and scales each fold, from the rows outside its test block alone.
+
+    Returns (keys..., fold, column_name, median, mean, deviation): the median
+    fills gaps; mean and population deviation are those of the filled values.
+    Values are counted once by block. What a fold trains on is the count of all
+    blocks less its own, so no row is copied for each fold. A column without a
+    training value has no row.
+    """
+    group = [*keys, "column_name"]
+    long = to_long(rows, [*keys, block], columns)
+    counts = long.groupBy(*group, "value").agg(*(F.count(F.when(F.col(block) == f, 1)).alias(f"_n{f}") for f in range(1, folds + 1)), F.count("*").alias("_n"))
+    each = F.inline(F.array(*(F.struct(F.lit(f).alias("fold"), (F.col("_n") - F.col(f"_n{f}")).alias("weight")) for f in range(1, folds + 1))))
+    path = scratch_path(rows.sparkSession, "value-counts")
+    counts.select(*group, "value", each).where("weight > 0").write.parquet(path)
+    counts = rows.sparkSession.read.parquet(path)
+    medians = exact_median(counts, [*group, "fold"], weight="weight").withColumnRenamed("value", "median")
+    sizes = rows.groupBy(*keys, block).agg(F.count("*").alias("_own"))
+    whole = sizes.groupBy(*keys).agg(F.sum("_own").alias("_all"))
+    sizes = whole.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds)))).join(sizes.withColumnRenamed(block, "fold"), [*keys, "fold"], "left")
+    sizes = sizes.select(*keys, "fold", (F.col("_all") - F.coalesce("_own", F.lit(0))).alias("_rows"))
+    # Distances from the median, which filled gaps don't have.
+    off = F.col("value") - F.col("median")
+    sums = counts.join(medians, [*group, "fold"]).groupBy(*group, "fold", "median").agg(
+        F.sum(off * F.col("weight")).alias("_s"), F.sum(off * off * F.col("weight")).alias("_q"), (F.min("value") == F.max("value")).alias("_same")
+    )
+    shift = F.col("_s") / F.col("_rows")
+    spread = F.sqrt(F.greatest(F.col("_q") / F.col("_rows") - shift * shift, F.lit(0.0)))
+    return sums.join(sizes, [*keys, "fold"]).select(
+        *keys, "fold", "column_name", "median", (F.col("median") + shift).alias("mean"), F.when(F.col("_same"), 0.0).otherwise(spread).alias("deviation")
+    )

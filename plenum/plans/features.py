@@ -4,13 +4,14 @@ windows over the current readings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plenum.operators import features as feat
-from plenum.operators import series, stats
+from plenum.operators import series, splits, stats
 from plenum.plans.sql import with_current
 from plenum.schema import FILL_COLUMNS, SENSOR_COLUMNS, TARGET
+from plenum.session import scratch_path
 from plenum.sources.readings import current_readings
 
 UNIT = ["unit_id"]
@@ -284,7 +285,6 @@ def preprocessing_job(
     Ratio columns differ between units, so they travel as a map of name to
     value next to the fixed columns, like the calendar indicators.
     """
-    from plenum.session import scratch_path
 
     target = target or scratch_path(spark, "preprocessed")
     cur = _cur(spark, root, FILL_COLUMNS)
@@ -316,3 +316,40 @@ def preprocessing_job(
     )
     out.write.mode("overwrite").partitionBy("unit_id").parquet(target)
     return spark.read.parquet(target).select("unit_id", "ts", *FILL_COLUMNS, "ratios", "indicators")
+
+
+def expanding_fold_statistics(spark: SparkSession, root: str) -> DataFrame:
+    """Per unit, forward-chaining fold and pair of columns: the sums from which any correlation or linear
+    regression over the training rows follows.
+
+    Each part of a series is added up once; a fold's sums are those of all parts before it.
+    """
+    rows = splits.expanding_parts(current_readings(spark, root, ["unit_id", "ts", *FILL_COLUMNS]))
+    parts = stats.pair_sums(rows.where("part < 5"), ["unit_id", "part"], FILL_COLUMNS)
+    later = parts.withColumn("fold", F.explode(F.sequence(F.col("part") + 1, F.lit(5))))
+    sums = [F.sum(c).alias(c) for c in ("pair_rows", "sum_a", "sum_b", "sum_ab")]
+    return later.groupBy("unit_id", "fold", "column_a", "column_b").agg(*sums)
+
+
+def fold_fitted_preprocessing(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Readings of each fold with gaps filled and sensors scaled by what its training rows alone show.
+
+    The medians, means and deviations are written under `fits`.
+    """
+    target = target or scratch_path(spark, "fold-fits")
+    path = scratch_path(spark, "blocks")
+    folds = splits.blocked_kfold(current_readings(spark, root, ["unit_id", "ts", *FILL_COLUMNS]))
+    # In the fold that tests it, a row's fold is its block.
+    folds.where("role = 'test'").withColumnRenamed("fold", "block").drop("role").write.parquet(path)
+    rows = spark.read.parquet(path)
+    stats.fold_fits(rows, ["unit_id"], SENSOR_COLUMNS).write.mode("overwrite").parquet(f"{target}/fits")
+    fits = spark.read.parquet(f"{target}/fits").groupBy("unit_id", "fold").pivot("column_name", SENSOR_COLUMNS).agg(F.first(F.struct("median", "mean", "deviation")))
+    fits = fits.select("unit_id", "fold", *(F.col(c).alias(f"_{c}") for c in SENSOR_COLUMNS))
+    each = splits.expand_folds(rows, "block").join(fits, ["unit_id", "fold"], "left")
+
+    def prepared(c: str) -> Column:
+        fit = F.col(f"_{c}")
+        return (F.coalesce(F.col(c), fit["median"]) - fit["mean"]) / F.when(fit["deviation"] > 0, fit["deviation"]).otherwise(1.0)
+
+    # Without a fit there is no mean, so the whole column is null in that fold.
+    return each.select("unit_id", "ts", "fold", "role", *(prepared(c).alias(c) for c in SENSOR_COLUMNS), TARGET)
