@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from plenum.functions.clean import clean_label, parse_number_text
+from plenum.operators.components import linked_groups
 from plenum.operators import density, evaluation, features, neighbors, reports, series, splits, stats
 from plenum.operators.sequence import time_position
 
@@ -216,13 +217,12 @@ def test_knee_matches_the_walk(spark, seed):
 
 
 def test_connected_components_long_chain_and_pairs(spark):
-    nodes = spark.createDataFrame([(1, i) for i in range(60)], "g long, id long")
     chain = [(1, i, i + 1) for i in range(40)] + [(1, 50, 55), (1, 55, 59)]
     edges = spark.createDataFrame(chain, "g long, src long, dst long")
-    comp = {r.id: r.component for r in density.connected_components(nodes, edges, ["g"]).collect()}
+    comp = {r.id: r.component for r in linked_groups(edges, ["g"]).collect()}
     assert all(comp[i] == 0 for i in range(41))
     assert comp[55] == comp[59] == 50
-    assert comp[45] == 45
+    assert 45 not in comp
 
 
 def test_cluster_label_reports(spark):
