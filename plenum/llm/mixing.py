@@ -63,8 +63,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
 
     `cells` has a column for each target and `tokens`; each target is (column,
     share). Goes on until no category is off by more than `tolerance` of its
-    share. Targets may contradict each other; once passes bring them no closer,
-    a warning says how far off they are, and the last one holds exactly. A category without
+    share. Targets may contradict each other; once a pass brings them less than 1%
+    closer, a warning says how far off they are, and the last one holds exactly. A category without
     a target gets no weight, one without tokens stays empty.
     """
     spark = cells.sparkSession
@@ -86,8 +86,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
         cells = cells.drop(*off)
         if worst <= tolerance:
             return cells
-        if worst > (1 - 1e-4) * off_before:
-            warn(f"The targets contradict each other: a category is off by {worst:.1%} of its share.", stacklevel=2)
+        if worst > 0.99 * off_before:
+            warn(f"Targets are hard to meet together: a category is off by {worst:.1%} of its share.", stacklevel=2)
             return cells
         off_before = worst
 
