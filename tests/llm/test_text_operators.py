@@ -35,6 +35,7 @@ TEXTS = [
     "Shared Boilerplate Line  \nmore text here",
 ]
 ROWS = [(i, t, "own", i) for i, t in enumerate(TEXTS)] + [(4, TEXTS[4], "own", 4), (None, TEXTS[4], None, None)]
+ROWS += [(None, "only rows without an id\nshare this", None, None)] * 3
 
 
 @pytest.fixture(scope="module")
@@ -51,11 +52,12 @@ def test_common_lines_go(docs, keep_first):
     found = Counter(k for _, t, *_ in ROWS for k in {key(x) for x in (t or "").split("\n")} if k)
     made = line_dedup.drop_common_lines(docs, min_docs=2, keep_first=keep_first, batches=5)
     assert sorted(made.columns) == ["doc_id", "kept", "n_dropped", "n_lines", "text"]
-    first = {k: min(i for i, t, *_ in ROWS if i is not None and k in map(key, (t or "").split("\n"))) for k in found}
+    places = sorted(range(len(ROWS)), key=lambda p: (ROWS[p][0] is None, ROWS[p][0] or 0, p))
+    first = {k: next(p for p in places if k in map(key, (ROWS[p][1] or "").split("\n"))) for k in found}
     wanted = []
-    for i, text, *_ in ROWS:
+    for p, (i, text, *_) in enumerate(ROWS):
         lines = (text or "").split("\n")
-        kept = [x for x in lines if found[key(x)] < 2 or keep_first and first[key(x)] == i]
+        kept = [x for x in lines if found[key(x)] < 2 or keep_first and first[key(x)] == p]
         wanted.append((i, "\n".join(kept), len(lines), len(lines) - len(kept)))
     got = [tuple(r) for r in made.select("doc_id", "text", "n_lines", "n_dropped").collect()]
     assert sorted(got, key=str) == sorted(wanted, key=str)
