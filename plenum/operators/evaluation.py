@@ -98,8 +98,15 @@ def metrics(
     actual: str = "actual",
     probability: str | None = None,
     losses: bool = True,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
-    """Counts, rates and (optionally) losses per group, in that column order."""
-    c = rates(confusion(df, keys, predicted, actual, probability, losses))
+    """Counts, rates and (optionally) losses per group, in that column order.
+
+    `groups`, if given, holds the `keys` of all groups wanted; those without rows count 0.
+    """
+    counts = confusion(df, keys, predicted, actual, probability, losses)
+    if groups is not None:
+        counts = groups.join(counts, keys, "left").fillna(0, ["tp", "fp", "tn", "fn"])
+    c = rates(counts)
     loss_cols = [x for x in ("cross_entropy", "log_loss") if x in c.columns]
     return c.select(*keys, "tp", "fp", "tn", "fn", *RATE_COLUMNS, *loss_cols)

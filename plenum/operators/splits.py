@@ -30,13 +30,19 @@ def blocked_kfold(df: DataFrame, n_splits: int = 5, by: list[str] = ["unit_id"],
     ).drop("_pos", "_n", "_block")
 
 
-def expanding_parts(df: DataFrame, n_splits: int = 5, by: list[str] = ["unit_id"], ts: str = "ts") -> DataFrame:
-    """`df` with `part`, from 0: fold f of `expanding_split` trains on the parts before f and tests part f."""
+def expanding_parts(
+    df: DataFrame, n_splits: int = 5, by: list[str] = ["unit_id"], ts: str = "ts", position: str | None = None
+) -> DataFrame:
+    """`df` with `part`, from 0: fold f of `expanding_split` trains on the parts before f and tests part f.
+
+    `position`, if given, names a column for the row's number in its series, from 0.
+    """
     k = n_splits + 1
     pos = _with_counts(time_position(df, by, ts, "_pos"), by).where(F.col("_n") >= k)
     t = F.floor(F.col("_n") / k)
     part = F.greatest(F.floor((F.col("_pos") - (F.col("_n") - n_splits * t)) / t) + 1, F.lit(0))
-    return pos.withColumn("part", part.cast("int")).drop("_pos", "_n")
+    numbered = pos.withColumn(position, F.col("_pos")) if position else pos
+    return numbered.withColumn("part", part.cast("int")).drop("_pos", "_n")
 
 
 def expanding_split(df: DataFrame, n_splits: int = 5, by: list[str] = ["unit_id"], ts: str = "ts") -> DataFrame:

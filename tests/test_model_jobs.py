@@ -72,3 +72,11 @@ def test_live_scores_follow_corrections_and_survive_restarts(spark, tmp_path):
     }
     assert run(tmp_path / "one") == second == run(tmp_path / "two")
     assert os.path.exists(tmp_path / "one" / "model" / "medians")
+
+
+def test_folds_without_rows_count_zero(spark):
+    preds = spark.createDataFrame([(2, 1.0, 0.9), (2, 0.0, 0.2), (4, 0.0, 0.7)], "fold int, actual double, probability double")
+    found = {r.fold: r for r in jobs.fold_metrics(preds, log_loss=True).collect()}
+    assert sorted(found) == [1, 2, 3, 4, 5]
+    assert (found[2].tp, found[2].tn, found[2].accuracy) == (1, 1, 1.0) and (found[4].fp, found[4].accuracy) == (1, 0.0)
+    assert [found[1][c] for c in ("tp", "fp", "tn", "fn", "accuracy", "cross_entropy", "log_loss")] == [0, 0, 0, 0, None, None, None]
