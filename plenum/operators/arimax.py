@@ -2,8 +2,8 @@
 two-stage regressions of Hannan and Rissanen instead of a sequential
 likelihood filter. With d = 1, target and features are differenced first.
 
-Every stage is a grouped sum of products (one small row per series and
-fold) followed by a tiny least-squares solve per group:
+The rows are read once, for the sums of products of each row with itself and with
+the few before it. All stages follow from these sums, one small solve per series and fold:
 
 1. regress the target on a constant and the features;
 2. fit a long autoregression to the residuals and take its errors as the
@@ -21,52 +21,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from plenum.operators.sequence import framed
-
-
-def _solve_schema(keys: list[T.StructField], names: list[str]) -> T.StructType:
-    return T.StructType(keys + [T.StructField(f"b_{n}", T.DoubleType()) for n in names])
-
-
-def least_squares(df: DataFrame, keys: list[str], regressors: list[str], y: str, usable: dict[str, str] | None = None) -> DataFrame:
-    """Per group the least-squares coefficients of `y` on `regressors` (a
-    pseudo-inverse, so collinear columns do not fail). A regressor whose
-    `usable[name]` flag column is false gets a NULL coefficient."""
-    k = len(regressors)
-    sums = [F.sum(F.col(a) * F.col(b)).alias(f"s_{i}_{j}") for i, a in enumerate(regressors) for j, b in enumerate(regressors) if j >= i]
-    sums += [F.sum(F.col(a) * F.col(y)).alias(f"t_{i}") for i, a in enumerate(regressors)]
-    flags = []
-    if usable:
-        flags = [F.max(F.col(usable[n]).cast("int")).alias(f"u_{i}") for i, n in enumerate(regressors) if n in usable]
-    clean = df.dropna(subset=[*regressors, y])
-    table = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *sums, *flags)
-    key_fields = [f for f in table.schema.fields if f.name in keys]
-    schema = _solve_schema(key_fields, regressors)
-    use_idx = {i for i, n in enumerate(regressors) if usable and n in usable}
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for _, r in pdf.iterrows():
-            a = np.zeros((k, k))
-            for i in range(k):
-                for j in range(i, k):
-                    a[i, j] = a[j, i] = r[f"s_{i}_{j}"]
-            b = np.array([r[f"t_{i}"] for i in range(k)])
-            keep = [i for i in range(k) if i not in use_idx or r.get(f"u_{i}", 1) == 1]
-            coef = np.full(k, np.nan)
-            if keep:
-                coef[keep] = np.linalg.pinv(a[np.ix_(keep, keep)]) @ b[keep]
-            row = {kk: r[kk] for kk in keys}
-            row.update({f"b_{n}": (None if np.isnan(coef[i]) else float(coef[i])) for i, n in enumerate(regressors)})
-            rows.append(row)
-        return pd.DataFrame(rows, columns=[f.name for f in schema.fields])
-
-    # One row per group: the k x k normal equations.
-    return table.groupBy(*keys).applyInPandas(solve, schema)
+from plenum.operators.sequence import with_overlap_blocks
+from plenum.session import stored
 
 
 def fit(
@@ -78,60 +38,126 @@ def fit(
     order: tuple[int, int, int] = (1, 0, 1),
     long_ar: int = 5,
     block_rows: int = 1 << 17,
+    part: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Coefficients per group (long form: keys..., term, coefficient) and what
     forecasts start from: the last position, target and features of each group,
     and its last residuals and innovations, newest first.
 
     `order` is (p, d, q) with d 0 or 1; there is a constant only without differences.
+    With `part`, a column of consecutive parts of each series from 0, there is a model
+    for each `fold` from 1, trained on the parts before it; the rows are read once for all.
     """
     p, d, q = order
     if d not in (0, 1) or min(p, q) < 0 or max(p, q) > long_ar:
         raise ValueError(f"orders go up to ({long_ar}, 1, {long_ar}), not {order}")
-    levels = train.fillna(0.0, features).select(*keys, pos, target, *features)
-    end = levels.groupBy(*keys).agg(F.max(F.struct(F.col(pos).alias("last_pos"), F.col(target).alias("last_y"), F.array(*features).alias("last_x"))).alias("_end"))
-
-    def steps(rows: DataFrame, w: Window) -> DataFrame:
-        return rows.withColumns({c: F.col(c) - F.lag(c, 1).over(w) for c in [target, *features]})
-
-    data = framed(levels, keys, pos, 1, 0, steps, block_rows) if d else levels
-    # Columns constant or empty within a group are left out of its regression.
-    spread = data.groupBy(*keys).agg(*[(F.min(c) < F.max(c)).alias(f"_v_{c}") for c in features])
-    data = data.join(spread, keys).withColumn("_one", F.lit(1.0))
-    constant = [] if d else ["_one"]
-    beta = least_squares(data, keys, [*constant, *features], target, {c: f"_v_{c}" for c in features})
-    with_b = data.join(beta, keys)
-    fitted = F.lit(0.0) if d else F.col("b__one")
-    for c in features:
-        fitted = fitted + F.coalesce(F.col(f"b_{c}"), F.lit(0.0)) * F.col(c)
-    resid = with_b.select(*keys, pos, (F.col(target) - fitted).alias("_e"))
-
-    def lags(rows: DataFrame, w: Window) -> DataFrame:
-        return rows.select("*", *[F.lag("_e", i).over(w).alias(f"_e{i}") for i in range(1, long_ar + 1)])
-
-    lagged = framed(resid, keys, pos, long_ar + 1, 0, lags, block_rows)
-    ar = least_squares(lagged, keys, [f"_e{i}" for i in range(1, long_ar + 1)], "_e")
-    pred = F.lit(0.0)
-    for i in range(1, long_ar + 1):
-        pred = pred + F.coalesce(F.col(f"b__e{i}"), F.lit(0.0)) * F.coalesce(F.col(f"_e{i}"), F.lit(0.0))
-    innov = lagged.join(ar, keys, "left").select(*keys, pos, "_e", (F.col("_e") - pred).alias("_a"))
-    before = {f"_{c}_{i}": (f"_{c}", i) for c, n in (("e", p), ("a", q)) for i in range(1, n + 1)}
-
-    def prev(rows: DataFrame, w: Window) -> DataFrame:
-        return rows.select("*", *[F.lag(c, i).over(w).alias(name) for name, (c, i) in before.items()])
-
-    shifted = framed(innov, keys, pos, max(p, q, 1), 0, prev, block_rows)
-    newest = lambda c, n: F.array(*[F.col(f"_{c}"), *(F.col(f"_{c}_{i}") for i in range(1, n))][:n]).cast("array<double>").alias(f"last_{c}")
-    last = shifted.groupBy(*keys).agg(F.max_by(F.struct(newest("e", p), newest("a", q)), pos).alias("_last"))
-    last = end.join(last, keys, "left").select(*keys, "_end.*", "_last.*")
-    terms = [F.struct(F.lit("const").alias("term"), F.col("b__one").alias("coefficient"))] if constant else []
-    terms += [F.struct(F.lit(c).alias("term"), F.col(f"b_{c}").alias("coefficient")) for c in features]
-    coefs = beta
-    if before:
-        coefs = beta.join(least_squares(shifted, keys, list(before), "_e"), keys, "left")
-        names = {"_e": "ar", "_a": "ma"}
-        terms += [F.struct(F.lit(f"{names[c]}_{i}").alias("term"), F.col(f"b_{name}").alias("coefficient")) for name, (c, i) in before.items()]
-    return coefs.select(*keys, F.inline(F.array(*terms))), last
+    reach = long_ar + max(p, q, 1)
+    constant = [] if d else ["const"]
+    width = 1 + len(constant) + len(features)
+    part_of = F.col(part) if part else F.lit(0)
+    levels = train.fillna(0.0, features).select(*keys, F.col(pos).cast("long").alias("_pos"), part_of.cast("int").alias("_part"), target, *features)
+    blocked = with_overlap_blocks(levels, "_pos", reach + d, 0, block_rows)
+    key_fields = [train.schema[k] for k in keys]
+    sums_schema = T.StructType([*key_fields, *T.StructType.fromDDL(
+        "_part int, _pos long, _n long, _level array<double>, _low array<double>, _high array<double>, "
+        "_products array<double>, _head array<double>, _tail array<double>"
+    )])
+
+    def summed(rows: pd.DataFrame) -> pd.DataFrame:
+        """For each part in a block, the products of its rows with those up to `reach` before them, and its edges."""
+        rows = rows.sort_values("_pos")
+        values = rows[[target, *features]].to_numpy(float)
+        z = np.diff(values, axis=0, prepend=np.full((1, values.shape[1]), np.nan)) if d else np.insert(values, 1, 1.0, axis=1)
+        given = ~np.isnan(z).any(axis=1)
+        padded = np.vstack([np.zeros((reach, width)), np.where(given[:, None], z, 0.0)])
+        at, parts, own = rows["_pos"].to_numpy(), rows["_part"].to_numpy(), ~rows["_copy"].to_numpy(bool)
+        out = []
+        for number in np.unique(parts[own]):
+            places = np.nonzero(own & (parts == number))[0]
+            first, end = places[0], places[-1] + 1
+            now, x = padded[reach + first : reach + end], z[first:end, width - len(features) :][given[first:end]]
+            products = [now.T @ padded[reach + first - lag : reach + end - lag] for lag in range(reach + 1)]
+            out.append({
+                **{k: rows[k].iloc[0] for k in keys}, "_part": number, "_pos": at[end - 1], "_n": len(x), "_level": values[end - 1],
+                "_low": x.min(axis=0, initial=np.inf), "_high": x.max(axis=0, initial=-np.inf), "_products": np.ravel(products),
+                "_head": now[at[first:end] < reach].ravel(), "_tail": padded[end : reach + end].ravel(),
+            })
+        return pd.DataFrame(out, columns=sums_schema.names)
+
+    terms = [*constant, *features, *(f"ar_{i}" for i in range(1, p + 1)), *(f"ma_{i}" for i in range(1, q + 1))]
+    model_schema = T.StructType([*key_fields, *T.StructType.fromDDL(
+        "fold int, last_pos long, last_y double, last_x array<double>, last_e array<double>, last_a array<double>, _coefs array<double>"
+    )])
+
+    def solved(sums: pd.DataFrame) -> pd.DataFrame:
+        sums, out = sums.sort_values("_pos"), []
+        for number in np.unique(sums["_part"]):
+            known = sums[sums["_part"] <= number]
+            end = known.iloc[-1]
+            model = {**{k: end[k] for k in keys}, "last_e": None, "last_a": None, "_coefs": None, "fold": number + 1, "last_pos": end["_pos"], "last_x": end["_level"][1:]}
+            model["last_y"] = None if np.isnan(end["_level"][0]) else end["_level"][0]
+            if known["_n"].sum():
+                products = np.sum(np.stack(known["_products"]), axis=0).reshape(reach + 1, width, width)
+                varies = np.min(np.stack(known["_low"]), axis=0) < np.max(np.stack(known["_high"]), axis=0)
+                head, tail = (np.concatenate(list(c)).reshape(-1, width) for c in (known["_head"], [end["_tail"]]))
+                found = solve(products, np.r_[[True] * len(constant), varies].astype(bool), head, tail, int(end["_pos"]), order, long_ar)
+                model |= dict(zip(("_coefs", "last_e", "last_a"), found))
+            out.append(model)
+        return pd.DataFrame(out, columns=model_schema.names)
+
+    # One small row for each part of a block, then one for each model.
+    sums = blocked.groupBy(*keys, "_blk").applyInPandas(summed, sums_schema)
+    models = stored(sums.groupBy(*keys).applyInPandas(solved, model_schema), "arimax-models")
+    by = [*keys, "fold"] if part else keys
+    named = [F.struct(F.lit(t).alias("term"), F.nanvl(F.get("_coefs", F.lit(i)), F.lit(None)).alias("coefficient")) for i, t in enumerate(terms)]
+    coefs = models.where("_coefs is not null").select(*by, F.inline(F.array(*named)))
+    return coefs, models.select(*by, "last_pos", "last_y", "last_x", "last_e", "last_a")
+
+
+def solve(
+    products: np.ndarray, usable: np.ndarray, head: np.ndarray, tail: np.ndarray, end: int, order: tuple[int, int, int], long_ar: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The coefficients of one series (NaN where there is none) and its last residuals and innovations, newest first.
+
+    `products[lag]` sums the products of each row (target, regressors) with the row `lag` before it. `head` and `tail`
+    are the first and last rows, up to position `end`. Pseudo-inverses keep collinear columns from failing.
+    """
+    p, d, q = order
+    reach = len(products) - 1
+    beta = np.full(len(usable), np.nan)
+    keep = np.nonzero(usable)[0]
+    beta[keep] = np.linalg.pinv(products[0][np.ix_(keep + 1, keep + 1)]) @ products[0][keep + 1, 0]
+    weights = np.r_[1.0, -np.nan_to_num(beta)]
+    squares = np.array([weights @ m @ weights for m in products])
+    first, last = head @ weights, (tail @ weights)[::-1]
+    if squares[0] <= 1e-14 * (np.abs(weights) @ np.abs(products[0]) @ np.abs(weights)):
+        squares, first, last = squares * 0, first * 0, last * 0  # an exact fit leaves rounding errors only
+
+    def lagged(start: int) -> np.ndarray:
+        """Sums over the rows from `start` on of the products of residuals i and j rows before."""
+        out = np.zeros((reach + 1, reach + 1))
+        for i in range(reach + 1):
+            for j in range(i, reach + 1):
+                before = sum(first[u] * first[u - j + i] for u in range(j - i, start - i))
+                after = sum(last[u] * last[u + j - i] for u in range(i) if end - u >= j - i)
+                out[i, j] = out[j, i] = squares[j - i] - before - after
+        return out
+
+    long = np.zeros(long_ar)
+    if end >= long_ar + d:
+        s = lagged(long_ar + d)
+        long = np.linalg.pinv(s[1 : long_ar + 1, 1 : long_ar + 1]) @ s[1 : long_ar + 1, 0]
+    shock = np.r_[1.0, -long]
+    lags = np.full(p + q, np.nan)
+    if p + q and end >= max(p, q) + d:
+        # Each residual, the p before it and the q innovations before it, as sums of residuals.
+        parts = np.eye(1 + p + q, reach + 1)
+        for j in range(1, q + 1):
+            parts[p + j] = 0
+            parts[p + j, j : j + len(shock)] = shock
+        s = parts @ lagged(max(p, q) + d) @ parts.T
+        lags = np.linalg.pinv(s[1:, 1:]) @ s[1:, 0]
+    return np.r_[beta, lags], last[:p], np.array([shock @ last[j : j + len(shock)] for j in range(q)])
 
 
 def error_forecasts(ar: list[float], ma: list[float], errors: list[float], innovations: list[float], ahead: np.ndarray, d: int) -> np.ndarray:

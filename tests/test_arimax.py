@@ -71,3 +71,16 @@ def test_order_search_recognises_planted_series(spark, tmp_path):
     kept = spark.read.parquet(f"{tmp_path}/search/forecasts").groupBy("unit_id").agg(F.sqrt(F.avg(F.pow(F.col("predicted") - F.col("actual"), 2))).alias("e")).collect()
     assert {r.unit_id: pytest.approx(r.e) for r in kept} == {r.unit_id: r.rmse for r in found if r.chosen}
     assert models.arimax_forecast(spark, str(tmp_path), f"{tmp_path}/one").where("unit_id = 3").count() == quiet // 6 * 5
+
+
+def test_folds_share_one_reading_of_the_rows(spark):
+    ship_package(spark)
+    x, y = simulate((1, 0, 1), 900, 4, (0.7,), (0.4,))
+    table = [(1, i, i // 300, float(u), float(v)) for i, (u, v) in enumerate(zip(x, y))]
+    rows = spark.createDataFrame(table, "k int, position long, part int, x double, y double")
+    shared, _ = arimax.fit(rows.where("part < 2"), ["k"], ["x"], "y", part="part", block_rows=256)
+    found = {(r.fold, r.term): r.coefficient for r in shared.collect()}
+    for fold in (1, 2):
+        alone, _ = arimax.fit(rows.where(F.col("part") < fold), ["k"], ["x"], "y")
+        want = {r.term: pytest.approx(r.coefficient, rel=1e-6) for r in alone.collect()}
+        assert {t: c for (f, t), c in found.items() if f == fold} == want
