@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from plenum.operators import features, pca
+from plenum.operators import features, pca, stats
 
 COLUMNS = ["a", "b", "c", "d"]
 
@@ -47,3 +47,20 @@ def test_ratio_search_keeps_ratios_that_follow_the_target(spark):
     assert set(found) == {("a", "b"), ("b", "a")}
     assert found["a", "b"].r == pytest.approx(1) and found["a", "b"].column_name == "a_per_b"
     assert found["b", "a"].r == pytest.approx(np.corrcoef(b / a, a / b)[0, 1])
+
+
+def _plan(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_medians_are_exact_and_leave_the_rows_in_place(spark):
+    rng = np.random.default_rng(3)
+    values = {1: rng.normal(size=5000), 2: np.repeat([0.0, 1.0], [2500, 2500]), 3: np.array([4.0]), 4: rng.integers(0, 9, 801).astype(float)}
+    rows = [(g, float(v), None) for g, vs in values.items() for v in vs] + [(g, None, None) for g in values]
+    table = spark.createDataFrame(rows, "g long, a double, b double")
+    found = {r.g: r.value for r in stats.column_medians(table, ["g"], ["a", "b"], accuracy=100).collect()}
+    assert found == {g: float(np.median(vs)) for g, vs in values.items()}
+    filled = features.impute(table, ["g"], ["a", "b"], "median")
+    assert filled.where("a IS NULL").isEmpty() and filled.where("b IS NOT NULL").isEmpty()
+    # The rows meet the few fills without a shuffle.
+    assert "BroadcastHashJoin" in _plan(filled) and "SortMergeJoin" not in _plan(filled)
