@@ -64,3 +64,15 @@ def test_medians_are_exact_and_leave_the_rows_in_place(spark):
     assert filled.where("a IS NULL").isEmpty() and filled.where("b IS NOT NULL").isEmpty()
     # The rows meet the few fills without a shuffle.
     assert "BroadcastHashJoin" in _plan(filled) and "SortMergeJoin" not in _plan(filled)
+
+
+def test_scaled_components_leave_the_rows_in_place(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(300, 4)) @ rng.normal(size=(4, 4)) * [1, 10, 100, 0] + [5, 0, 1e4, 7]
+    table = spark.createDataFrame([(1, i, *map(float, r)) for i, r in enumerate(x)], "unit long, i int, a double, b double, c double, d double")
+    found = pca.scores(table, ["unit"], ["a", "b", "c", "d"], 2, scale=True)
+    assert "BroadcastHashJoin" in _plan(found) and "SortMergeJoin" not in _plan(found)
+    scaled = np.column_stack([(x[:, :3] - x[:, :3].mean(axis=0)) / x[:, :3].std(axis=0), np.zeros(300)])
+    vectors = np.linalg.eigh(scaled.T @ scaled)[1][:, ::-1][:, :2]
+    vectors = vectors * np.sign(vectors[np.abs(vectors).argmax(axis=0), [0, 1]])
+    assert np.allclose(found.toPandas().sort_values("i")[["pc0", "pc1"]], scaled @ vectors)
